@@ -13,9 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-_MIN_LONG = -(2**63)
-
-
 def _unpack(agg: DataFrame, keys: Sequence[str], packed: str, columns: Sequence[str]) -> DataFrame:
     rest = [c for c in columns if c not in keys]
     return agg.select(*keys, *[F.col(packed)[c].alias(c) for c in rest]).select(*columns)
@@ -60,39 +57,46 @@ def duplicate_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicates"))
 
 
-def assign_record_id(
+def prefix_offsets(
     df: DataFrame,
-    order: Sequence[str],
-    name: str = "record_id",
-    widths: Sequence[int] | None = None,
+    order: str,
+    size: str | None = None,
+    partition: Sequence[str] = (),
+    name: str = "_start",
+    width: int = 1 << 16,
 ) -> DataFrame:
-    """Prepend a gap-free, 0-based id that follows the order of ``order``.
-
-    ``order`` are integer ordinal columns (nulls sort first) that together
-    are unique. A global ``row_number`` would pull every row into one task,
-    so instead rows are cut into fixed-width ordinal ranges (one range per
-    column, so a single hot first ordinal is still split by the second),
-    ranges are counted, the small table of range counts is prefix-summed,
-    and rows are numbered within their range. The range table has at most
-    one row per non-empty range and the numbering window shares the join's
-    partitioning on the range key.
+    """Add ``name``: the sum of ``size`` (1 per row when None) over the rows
+    that come before each row in ``order`` within ``partition``.
+
+    ``order`` is a non-null integer ordinal, unique within ``partition``. A
+    running sum over a whole partition would put every row of a large
+    partition into one task; instead rows are cut into ``width``-wide
+    ordinal ranges, the small table of per-range sums is prefix-summed, and
+    the running sum is finished inside each range, so no task sorts more
+    than ``width`` rows of one partition.
     """
-    order = list(order)
-    widths = list(widths) if widths is not None else [1 << 16] + [1 << 12] * (len(order) - 1)
-    bucket_cols = [f"_b{i}" for i in range(len(order))]
-    bucketed = df.withColumns(
-        {
-            b: F.coalesce(F.floor(F.col(c) / F.lit(w)), F.lit(_MIN_LONG))
-            for b, c, w in zip(bucket_cols, order, widths)
-        }
+    partition = list(partition)
+    step = F.lit(1).cast("bigint") if size is None else F.col(size).cast("bigint")
+    tagged = df.withColumns({"_range": F.floor(F.col(order) / F.lit(width)), "_step": step})
+    ranges = tagged.groupBy(*partition, "_range").agg(F.sum("_step").alias("_range_sum"))
+    earlier_ranges = Window.partitionBy(*partition).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranges = ranges.select(
+        *partition, "_range",
+        F.coalesce(F.sum("_range_sum").over(earlier_ranges), F.lit(0)).alias("_range_start"),
     )
-    counts = bucketed.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *bucket_cols, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset")
+    earlier_rows = Window.partitionBy(*partition, "_range").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    within = Window.partitionBy(*bucket_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    numbered = bucketed.join(offsets, bucket_cols).withColumn(
-        name, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint")
+    out = tagged.join(ranges, [*partition, "_range"]).withColumn(
+        name,
+        (F.col("_range_start") + F.coalesce(F.sum("_step").over(earlier_rows), F.lit(0))).cast("bigint"),
     )
+    return out.select(*df.columns, name)
+
+
+def assign_record_id(df: DataFrame, order: str, name: str = "record_id") -> DataFrame:
+    """Prepend a gap-free, 0-based id following the unique ordinal ``order``."""
+    numbered = prefix_offsets(df, order, name=name)
     return numbered.select(name, *df.columns)

@@ -30,7 +30,7 @@ def key_batches(keys: DataFrame, order: str, size: int = 50) -> DataFrame:
 
     ``batch_no = floor(seq / size) + 1``, so 101 keys give 50, 50 and 1.
     """
-    numbered = assign_record_id(keys, [order], name="seq")
+    numbered = assign_record_id(keys, order, name="seq")
     return numbered.select(
         *keys.columns, "seq", (F.floor(F.col("seq") / size) + 1).cast("bigint").alias("batch_no")
     )

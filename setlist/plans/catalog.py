@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from setlist.operators import enrich as E
-from setlist.operators.dedup import assign_record_id
 from setlist.operators.joins import join_followers, join_tracks_awards
 from setlist.plans.awards import clean_awards
 from setlist.plans.tracks import CLEAN_COLUMNS, clean_tracks
@@ -33,10 +32,8 @@ def merge_catalog(tracks_clean: DataFrame, awards_clean: DataFrame, profiles: Da
     """
     tracks = tracks_clean.withColumnRenamed("row_ord", "track_ord")
     awards = awards_clean.withColumnRenamed("row_ord", "award_ord")
-    paired = join_tracks_awards(tracks, awards)
-    enriched = join_followers(paired, profiles)
-    numbered = assign_record_id(enriched, ["track_ord", "award_ord"])
-    return numbered.select(*MERGED_COLUMNS)
+    paired = join_tracks_awards(tracks, awards, "track_ord", "award_ord")
+    return join_followers(paired, profiles).select(*MERGED_COLUMNS)
 
 
 def merged_from_inputs(tracks: DataFrame, awards: DataFrame, vocab: DataFrame,
