@@ -285,8 +285,50 @@ def genre_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nominations_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.shares(PC.matched(merged(spark, tables_dir)), "category")
+    return R.shares(PC.with_award_category(merged(spark, tables_dir)), "category")
 
 
 def top_artists_by_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_artists_by_followers(merged(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- audit, exports and loads
+
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows left after each cleaning, deduplication and join step."""
+    from setlist.plans.etl import stage_row_counts as counts
+    return counts(_t(spark, tables_dir))
+
+
+def catalog_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Database column type per merged column, from its type and longest text."""
+    from setlist.sources.catalog import column_sql_types
+    return column_sql_types(merged(spark, tables_dir))
+
+
+def export_catalog_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the merged catalogue as CSV part files into a new folder; read them back."""
+    from setlist.schemas import MERGED
+    from setlist.session import new_run_dir
+    from setlist.sources.csv import read_csv, write_csv
+    out = out_dir or new_run_dir(spark, "csv")
+    write_csv(merged(spark, tables_dir), out)
+    return read_csv(spark, out, MERGED)
+
+
+def export_json_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the merged catalogue as JSON Lines with every key present; read them back."""
+    from setlist.schemas import MERGED
+    from setlist.session import new_run_dir
+    from setlist.sources.json import read_json_records, write_json_records
+    out = out_dir or new_run_dir(spark, "json")
+    write_json_records(merged(spark, tables_dir), out)
+    return read_json_records(spark, out, MERGED)
+
+
+def catalog_etl(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                table: str = "merged_data") -> DataFrame:
+    """The daily job; see ``setlist.plans.etl.run_catalog_etl``."""
+    from setlist.plans.etl import run_catalog_etl
+    from setlist.session import new_run_dir
+    return run_catalog_etl(spark, tables_dir, output_dir or new_run_dir(spark, "etl"), table)

@@ -63,11 +63,12 @@ def artist_entries(artist_responses: DataFrame) -> DataFrame:
     """Usable artist entries of successful answers, one row per entry.
 
     ``(artist_id, artist_name, followers, popularity, genres, fetched_at,
-    request_id)``; null entries and entries without a non-empty id are
-    skipped. ``genres`` is the list joined by ``", "``, ``''`` when absent.
+    request_id, entry_pos)``; null entries and entries without a non-empty id
+    are skipped. ``genres`` is the list joined by ``", "``, ``''`` when
+    absent. ``entry_pos`` is the entry's place in its answer.
     """
     answers = artist_responses.where(F.col("status") == OK).select(
-        "request_id", "fetched_at", F.explode(parsed_artist_body(F.col("body"))).alias("e")
+        "request_id", "fetched_at", F.posexplode(parsed_artist_body(F.col("body"))).alias("entry_pos", "e")
     )
     usable = answers.where(
         F.col("e").isNotNull() & F.col("e.id").isNotNull() & (F.col("e.id") != "")
@@ -80,6 +81,7 @@ def artist_entries(artist_responses: DataFrame) -> DataFrame:
         F.coalesce(F.concat_ws(", ", F.col("e.genres")), F.lit("")).alias("genres"),
         "fetched_at",
         "request_id",
+        F.col("entry_pos").cast("bigint").alias("entry_pos"),
     )
 
 
@@ -87,10 +89,11 @@ PROFILE_COLUMNS = ["artist_id", "artist_name", "followers", "popularity", "genre
 
 
 def latest_per_artist(entries: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
-    """One entry per artist: latest ``fetched_at``, ties to the highest ``request_id``."""
+    """One entry per artist: latest ``fetched_at``, ties to the highest
+    ``request_id``, then to the first entry of that answer."""
     fields = PROFILE_COLUMNS[1:] + (["fetched_at"] if keep_fetched_at else [])
     agg = entries.groupBy("artist_id").agg(
-        F.max_by(F.struct(*fields), F.struct("fetched_at", "request_id")).alias("_p")
+        F.max_by(F.struct(*fields), F.struct("fetched_at", "request_id", -F.col("entry_pos"))).alias("_p")
     )
     return agg.select("artist_id", *[F.col("_p")[c].alias(c) for c in fields])
 

@@ -21,7 +21,8 @@ AWARD_COLUMNS = ("title", "category", "is_nominated")
 
 
 def join_tracks_awards(tracks: DataFrame, awards: DataFrame, track_order: str | None = None,
-                       award_order: str | None = None, id_name: str = "record_id") -> DataFrame:
+                       award_order: str | None = None, id_name: str = "record_id",
+                       matched_flag: str | None = None) -> DataFrame:
     """Left-join tracks to awards on normalised title = normalised nominee.
 
     One row per matching (track, award) pair, plus one row per track with no
@@ -51,6 +52,8 @@ def join_tracks_awards(tracks: DataFrame, awards: DataFrame, track_order: str |
     extra = ["_award_rank"] if numbered else []
     right = right.select("_nominee_key", *AWARD_COLUMNS, *extra)
     joined = left.join(right, left["_title_key"] == right["_nominee_key"], "left")
+    if matched_flag:
+        joined = joined.withColumn(matched_flag, F.col("_nominee_key").isNotNull())
     if numbered:
         joined = joined.withColumn(
             id_name, F.col("_track_start") + F.coalesce(F.col("_award_rank"), F.lit(0))

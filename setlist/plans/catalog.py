@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from setlist.operators import enrich as E
-from setlist.operators.joins import join_followers, join_tracks_awards
+from setlist.operators.joins import NOT_APPLICABLE, join_followers, join_tracks_awards
 from setlist.plans.awards import clean_awards
 from setlist.plans.tracks import CLEAN_COLUMNS, clean_tracks
 
@@ -24,7 +24,8 @@ def artist_followers(profiles: DataFrame) -> DataFrame:
     return profiles.select("artist_id", "artist_name", "followers")
 
 
-def merge_catalog(tracks_clean: DataFrame, awards_clean: DataFrame, profiles: DataFrame) -> DataFrame:
+def merge_catalog(tracks_clean: DataFrame, awards_clean: DataFrame, profiles: DataFrame,
+                  matched_flag: str | None = None) -> DataFrame:
     """Tracks left-joined to awards by title and to followers by primary artist.
 
     ``tracks_clean`` and ``awards_clean`` carry their input ``row_ord``;
@@ -32,20 +33,22 @@ def merge_catalog(tracks_clean: DataFrame, awards_clean: DataFrame, profiles: Da
     """
     tracks = tracks_clean.withColumnRenamed("row_ord", "track_ord")
     awards = awards_clean.withColumnRenamed("row_ord", "award_ord")
-    paired = join_tracks_awards(tracks, awards, "track_ord", "award_ord")
-    return join_followers(paired, profiles).select(*MERGED_COLUMNS)
+    paired = join_tracks_awards(tracks, awards, "track_ord", "award_ord", matched_flag=matched_flag)
+    extra = [matched_flag] if matched_flag else []
+    return join_followers(paired, profiles).select(*MERGED_COLUMNS, *extra)
 
 
 def merged_from_inputs(tracks: DataFrame, awards: DataFrame, vocab: DataFrame,
-                       track_responses: DataFrame, artist_responses: DataFrame) -> DataFrame:
+                       track_responses: DataFrame, artist_responses: DataFrame,
+                       matched_flag: str | None = None) -> DataFrame:
     return merge_catalog(
         clean_tracks(tracks, vocab, keep_row_ord=True),
         clean_awards(awards, vocab, keep_row_ord=True),
         fetch_artist_profiles(track_responses, artist_responses),
+        matched_flag=matched_flag,
     )
 
 
-def matched(merged: DataFrame) -> DataFrame:
-    """Merged rows that pair a track with an award."""
-    from setlist.operators.joins import NOT_APPLICABLE
+def with_award_category(merged: DataFrame) -> DataFrame:
+    """Merged rows whose category is a real award category (not the filler)."""
     return merged.where(F.col("category") != NOT_APPLICABLE)

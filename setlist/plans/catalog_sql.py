@@ -19,10 +19,11 @@ GOOD_BODY_SQL = ("(body IS NOT NULL AND json_valid(body) AND json_type(body) = '
 ARTIST_ENTRIES_SQL = f"""
 SELECT e.id AS artist_id, e.name AS artist_name, e.followers.total AS followers,
   e.popularity AS popularity, coalesce(array_to_string(e.genres, ', '), '') AS genres,
-  fetched_at, request_id
+  fetched_at, request_id, entry_pos
 FROM (
-  SELECT request_id, fetched_at, unnest(from_json(json_extract(body, '$.artists'), '{_ENTRY_TYPE}')) AS e
-  FROM artist_responses WHERE status = 200 AND {GOOD_BODY_SQL})
+  SELECT request_id, fetched_at, unnest(a) AS e, generate_subscripts(a, 1) AS entry_pos FROM (
+    SELECT request_id, fetched_at, from_json(json_extract(body, '$.artists'), '{_ENTRY_TYPE}') AS a
+    FROM artist_responses WHERE status = 200 AND {GOOD_BODY_SQL}))
 WHERE e IS NOT NULL AND e.id IS NOT NULL AND e.id <> ''
 """
 
@@ -31,7 +32,7 @@ WITH capped AS (SELECT artist_id FROM ({TRACK_ARTIST_IDS_SQL}) ORDER BY artist_i
 SELECT artist_id, artist_name, followers, popularity, genres
 FROM ({ARTIST_ENTRIES_SQL})
 WHERE artist_id IN (SELECT artist_id FROM capped)
-QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, request_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, request_id DESC, entry_pos) = 1
 """
 
 ARTIST_FOLLOWERS_SQL = f"SELECT artist_id, artist_name, followers FROM ({FETCH_ARTIST_PROFILES_SQL})"
