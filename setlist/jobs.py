@@ -332,3 +332,9 @@ def catalog_etl(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     from setlist.plans.etl import run_catalog_etl
     from setlist.session import new_run_dir
     return run_catalog_etl(spark, tables_dir, output_dir or new_run_dir(spark, "etl"), table)
+
+
+def approx_top_track_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated ten most frequent artist credits, from mergeable summaries."""
+    from setlist.operators.sketches import frequent_values
+    return frequent_values(_tracks_view(spark, tables_dir), "artists", 10)
