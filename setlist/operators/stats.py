@@ -226,36 +226,34 @@ def kernel_density(long_df: DataFrame, points: int = 200, hist_bins: int = 50,
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over pairwise-complete rows.
 
-    One wide aggregate computes each pair's sample covariance and standard
-    deviations with each side masked by the other's nulls. A constant column
-    or fewer than two rows gives null (never a division error).
+    Each row is turned into one ``(a, b, x, y)`` row per unordered column
+    pair, with both values nulled unless both are present, and a grouped
+    aggregate computes each pair's sample covariance and standard
+    deviations (numerically stable, merged map-side; only one row per pair
+    and task is shuffled). A constant column or fewer than two complete
+    rows gives null, never a division error.
     """
     columns = list(columns)
     x = {c: F.col(c).cast("double") for c in columns}
-    aggs = []
-    pairs = []
+    entries = []
     for i, a in enumerate(columns):
         for b in columns[i:]:
-            key = f"{i}_{columns.index(b)}"
-            am = F.when(x[b].isNotNull(), x[a])
-            bm = F.when(x[a].isNotNull(), x[b])
-            aggs += [F.covar_samp(am, bm).alias(f"cov_{key}"), F.stddev_samp(am).alias(f"sa_{key}"),
-                     F.stddev_samp(bm).alias(f"sb_{key}")]
-            pairs.append((a, b, key))
-    wide = df.agg(*aggs)
-    entries = []
-    for a, b, key in pairs:
-        sa, sb, cov = F.col(f"sa_{key}"), F.col(f"sb_{key}"), F.col(f"cov_{key}")
-        ok = (sa > 0) & (sb > 0)
-        if a == b:
-            corr = F.when(ok, F.lit(1.0))
-        else:
-            corr = F.when(ok, F.try_divide(cov, sa * sb))
-            corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), corr.alias("corr")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+            both = x[a].isNotNull() & x[b].isNotNull()
+            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                                    F.when(both, x[a]).alias("x"), F.when(both, x[b]).alias("y")))
+    pairs = df.select(F.inline(F.array(*entries)))
+    stats = pairs.groupBy("col_a", "col_b").agg(
+        F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")
+    )
+    ok = (F.col("sx") > 0) & (F.col("sy") > 0)
+    raw = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
+    corr = F.when(ok & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(
+        ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+    )
+    forward = F.struct(F.col("col_a"), F.col("col_b"), corr.alias("corr"))
+    backward = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), corr.alias("corr"))
+    both = F.when(F.col("col_a") == F.col("col_b"), F.array(forward)).otherwise(F.array(forward, backward))
+    return stats.select(F.inline(both))
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
