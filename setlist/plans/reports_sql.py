@@ -5,7 +5,7 @@ from setlist.plans.reports import (
     AUDIO_FEATURES, COHORT_COLUMNS, CORRELATION_COLUMNS, DESCRIBE_COLUMNS,
     DISTINCT_AWARD_COLUMNS, DISTINCT_TRACK_COLUMNS,
 )
-from setlist.plans.tracks_sql import COMPLETE_TRACKS_SQL, TRACKS_VIEW_SQL
+from setlist.plans.tracks_sql import COMPLETE_TRACKS_SQL, TRACKS_VIEW_SQL, is_nan_sql
 from setlist.schemas import AWARDS, TRACK_DATA_COLUMNS, TRACKS
 
 _FLOATING = {"danceability", "energy", "loudness", "speechiness", "acousticness",
@@ -13,7 +13,7 @@ _FLOATING = {"danceability", "energy", "loudness", "speechiness", "acousticness"
 
 
 def _missing(c: str) -> str:
-    return f"({c} IS NULL OR isnan({c}))" if c in _FLOATING else f"({c} IS NULL)"
+    return f"({c} IS NULL OR {is_nan_sql(c)})" if c in _FLOATING else f"({c} IS NULL)"
 
 
 def _profile(table: str, schema) -> str:

@@ -9,8 +9,15 @@ from setlist.schemas import TRACK_DATA_COLUMNS
 _FLOATS = ["danceability", "energy", "loudness", "speechiness", "acousticness",
            "instrumentalness", "liveness", "valence", "tempo"]
 
+
+
+def is_nan_sql(c: str) -> str:
+    """NaN test that DuckDB cannot fold away from Parquet column statistics."""
+    return f"(lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan'))"
+
+
 COMPLETE_TRACKS_SQL = "SELECT * FROM tracks WHERE " + " AND ".join(
-    [f"{c} IS NOT NULL" for c in TRACK_DATA_COLUMNS] + [f"NOT isnan({c})" for c in _FLOATS]
+    [f"{c} IS NOT NULL" for c in TRACK_DATA_COLUMNS] + [f"NOT {is_nan_sql(c)}" for c in _FLOATS]
 )
 
 CLEAN_TRACKS_WITH_ORD_SQL = f"""

@@ -30,7 +30,7 @@ def test_most_jobs_have_reference_sql():
     assert len(PAIRS) >= 50
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_job_matches_reference_sql(spark, name, sql, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
