@@ -38,22 +38,52 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= 0.5, b - (b - a) * (1 - t)).otherwise(a + (b - a) * t)
 
 
+IN_MEMORY_DISTINCT_LIMIT = 200_000
+
+
 def exact_quantiles(
     counts: DataFrame,
     groups: Sequence[str],
     probs: Sequence[float],
     value: str = "value",
     buckets: int = 1024,
+    in_memory_limit: int | None = IN_MEMORY_DISTINCT_LIMIT,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles per group.
 
     ``counts`` holds ``(groups..., value, _n)`` as made by ``value_counts``.
-    The q-quantile sits at rank position q(n-1) of the sorted values. To
-    find it without sorting a whole group in one task, values are cut into
-    ``buckets`` equal-width ranges per group; a prefix sum over the small
-    table of range counts locates the range holding each wanted rank, and
-    only those ranges are sorted. Returns ``(groups..., q<i>...)`` with one
-    column ``q0, q1, ...`` per entry of ``probs``.
+    The q-quantile sits at rank position q(n-1) of the sorted values.
+    Returns ``(groups..., q0, q1, ...)``, one column per entry of ``probs``.
+
+    A first small job measures the largest number of distinct values in a
+    group. Up to ``in_memory_limit`` Spark's exact ``percentile`` runs on the
+    value counts; its per-group buffer holds at most that many entries.
+    Beyond it (or with ``in_memory_limit=None``) no group is held or sorted
+    whole: ``range_bucketed_quantiles`` does the work.
+    """
+    groups = list(groups)
+    if in_memory_limit is not None:
+        widest = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+        if widest is None or widest <= in_memory_limit:
+            found = counts.groupBy(*groups).agg(
+                F.percentile(F.col(value), [float(p) for p in probs], F.col("_n")).alias("_q")
+            )
+            return found.select(*groups, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    return range_bucketed_quantiles(counts, groups, probs, value, buckets)
+
+
+def range_bucketed_quantiles(
+    counts: DataFrame,
+    groups: Sequence[str],
+    probs: Sequence[float],
+    value: str = "value",
+    buckets: int = 1024,
+) -> DataFrame:
+    """Exact quantiles without holding or sorting any group whole.
+
+    Values are cut into ``buckets`` equal-width ranges per group; a prefix
+    sum over the small table of range counts locates the range holding each
+    wanted rank, and only those ranges are sorted.
     """
     groups = list(groups)
     stats = counts.groupBy(*groups).agg(
@@ -63,50 +93,48 @@ def exact_quantiles(
     bucket = F.when(span == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col(value) - F.col("_lo")) / span * buckets), F.lit(buckets - 1))
     )
-    tagged = counts.join(stats, groups).withColumn("_b", bucket.cast("int"))
-    per_bucket = tagged.groupBy(*groups, "_b").agg(F.sum("_n").alias("_cnt"))
-    running = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_cnt").over(running), F.lit(0)))
-
-    wanted = F.array(
-        *[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)]
+    tagged = counts.join(stats.select(*groups, "_lo", "_hi"), groups).select(
+        *groups, value, "_n", bucket.cast("int").alias("_b")
     )
-    targets = (
-        stats.select(*groups, "_total", F.explode(wanted).alias("t"))
-        .select(*groups, "_total", F.col("t.qi").alias("qi"),
-                (F.col("t.p") * (F.col("_total") - 1)).alias("pos"))
-        .withColumn("frac", F.col("pos") - F.floor("pos"))
+    earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = tagged.groupBy(*groups, "_b").agg(F.sum("_n").alias("_cnt")).withColumn(
+        "_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))
     )
-    ranks = targets.select(
-        *groups, "qi", F.explode(F.array(F.floor("pos"), F.ceil("pos"))).alias("rank")
-    ).distinct()
+
+    pos = [F.lit(float(p)) * (F.col("_total") - 1) for p in probs]
+    wanted = F.array(*[
+        F.struct(F.lit(i).alias("qi"), F.floor(x).alias("rank"), x.alias("pos"))
+        for i, x in enumerate(pos)
+    ] + [
+        F.struct(F.lit(i).alias("qi"), F.ceil(x).alias("rank"), x.alias("pos"))
+        for i, x in enumerate(pos)
+    ])
+    ranks = stats.select(*groups, F.inline(wanted))
     located = ranks.join(per_bucket, groups).where(
         (F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("_before") + F.col("_cnt"))
-    ).select(*groups, "qi", "rank", "_b", "_before")
+    ).select(*groups, "qi", "rank", "pos", "_b", "_before")
 
-    chosen = tagged.join(located.select(*groups, "_b").distinct(), [*groups, "_b"], "left_semi")
-    inner = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    chosen = chosen.withColumn("_vbefore", F.coalesce(F.sum("_n").over(inner), F.lit(0)))
+    chosen = tagged.join(located.select(*groups, "_b"), [*groups, "_b"], "left_semi")
+    inside = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    chosen = chosen.withColumn("_vbefore", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    start = F.col("_before") + F.col("_vbefore")
     picked = located.join(chosen, [*groups, "_b"]).where(
-        (F.col("rank") >= F.col("_before") + F.col("_vbefore"))
-        & (F.col("rank") < F.col("_before") + F.col("_vbefore") + F.col("_n"))
-    ).select(*groups, "qi", "rank", F.col(value).alias("v"))
-
-    lo = picked.alias("lo")
-    hi = picked.alias("hi")
-    t = targets.alias("t")
-    on_lo = [F.col(f"t.{g}").eqNullSafe(F.col(f"lo.{g}")) for g in groups]
-    on_hi = [F.col(f"t.{g}").eqNullSafe(F.col(f"hi.{g}")) for g in groups]
-    joined = (
-        t.join(lo, on_lo + [F.col("t.qi") == F.col("lo.qi"), F.col("lo.rank") == F.floor("t.pos")])
-        .join(hi, on_hi + [F.col("t.qi") == F.col("hi.qi"), F.col("hi.rank") == F.ceil("t.pos")])
-        .select(*[F.col(f"t.{g}").alias(g) for g in groups], F.col("t.qi").alias("qi"),
-                _lerp(F.col("lo.v"), F.col("hi.v"), F.col("t.frac")).alias("q"))
-    )
-    return joined.groupBy(*groups).pivot("qi", list(range(len(probs)))).agg(F.first("q")).select(
-        *groups, *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))]
+        (F.col("rank") >= start) & (F.col("rank") < start + F.col("_n"))
     )
 
+    aggs = []
+    for i in range(len(probs)):
+        mine = F.col("qi") == i
+        aggs += [
+            F.max(F.when(mine & (F.col("rank") == F.floor("pos")), F.col(value))).alias(f"_lo{i}"),
+            F.max(F.when(mine & (F.col("rank") == F.ceil("pos")), F.col(value))).alias(f"_hi{i}"),
+            F.max(F.when(mine, F.col("pos") - F.floor("pos"))).alias(f"_t{i}"),
+        ]
+    found = picked.groupBy(*groups).agg(*aggs)
+    return found.select(*groups, *[
+        _lerp(F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_t{i}")).alias(f"q{i}") for i in range(len(probs))
+    ])
+
 
 def describe(df: DataFrame, columns: Sequence[str], name: str = "column_name",
              quantiles: str = "exact") -> DataFrame:

@@ -27,13 +27,21 @@ def credited_awards(awards: DataFrame, vocab: DataFrame) -> DataFrame:
 
 def resolve_award_artist(awards: DataFrame, vocab: DataFrame) -> DataFrame:
     """All columns of the credited rows, with ``artist`` recovered from the credits."""
-    roles = V.terms(vocab, V.ROLE)
-    return credited_awards(awards, vocab).withColumn("artist", resolve_artist(roles))
+    return with_resolved_artist(credited_awards(awards, vocab), vocab)
+
+
+def with_resolved_artist(credited: DataFrame, vocab: DataFrame) -> DataFrame:
+    return credited.withColumn("artist", resolve_artist(V.terms(vocab, V.ROLE)))
 
 
 def clean_awards(awards: DataFrame, vocab: DataFrame, keep_row_ord: bool = False) -> DataFrame:
     """Rows with a recoverable artist, in six columns; nothing is deduplicated."""
-    resolved = resolve_award_artist(awards, vocab).where(F.col("artist").isNotNull())
+    return finish_awards(resolve_award_artist(awards, vocab), keep_row_ord)
+
+
+def finish_awards(resolved: DataFrame, keep_row_ord: bool = False) -> DataFrame:
+    """Keep rows whose artist was recovered; six columns, compilations renamed."""
+    resolved = resolved.where(F.col("artist").isNotNull())
     artist = F.when(F.col("artist") == VARIOUS_ARTISTS, F.lit(VARIOUS_ARTISTS_CLEAN)).otherwise(
         F.col("artist")
     )

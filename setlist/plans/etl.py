@@ -1,12 +1,14 @@
 """The daily catalogue job: clean, enrich, merge, load, export and audit.
 
-All inputs are read with declared schemas. The merged rows are computed
-once and written out; the table load, the CSV export, the error rows and the
-stage audit all read that written copy, so the lineage is cut and a lost
-executor never forces the joins to be recomputed.
-
-Outputs of one run go to a fresh attempt folder under ``output_dir``; the
-run ends by writing a commit record naming that folder. A rerun finds the
+All inputs are read with declared schemas. Each stage (first row per track
+id, clean tracks, clean awards, artist profiles, merged rows) is written
+once and read back by the next, so lineage is cut at every stage and a lost
+executor never forces earlier shuffles to be recomputed; the table load, the
+CSV export and the stage audit read the written merged rows.
+
+Outputs of one run go to a fresh attempt folder under ``output_dir``, one
+written stage feeding the next, and the run ends by writing a commit record
+naming that folder. A rerun finds the
 commit record and returns the committed rows without writing anything, so a
 finished run is never duplicated; a run that stopped part way left no commit
 record and is simply redone in a new attempt folder, which readers of the
@@ -18,14 +20,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from setlist import vocab as V
+from setlist.operators.cleaning import drop_uncredited
 from setlist.operators.enrich import lookup_error_rows
 from setlist.plans import awards as PA
 from setlist.plans import catalog as PC
 from setlist.plans import tracks as PT
-from setlist.schemas import MERGED, TRACK_DATA_COLUMNS
+from setlist.schemas import TRACK_DATA_COLUMNS
 from setlist.sources.catalog import load_table_once
 from setlist.sources.csv import write_csv
 from setlist.sources.tables import Tables
@@ -81,31 +85,86 @@ def _committed_attempt(spark: SparkSession, output_dir: str) -> str | None:
     return rows[0]["attempt"] if rows else None
 
 
+def _observed(df: DataFrame, name: str, seen: dict[str, Observation]) -> DataFrame:
+    seen[name] = Observation(name)
+    return df.observe(seen[name], F.count(F.lit(1)).alias("rows"))
+
+
 def run_catalog_etl(spark: SparkSession, tables_dir: str, output_dir: str,
                     table: str = "merged_data") -> DataFrame:
     """Run the daily job into ``output_dir`` and return the merged rows.
 
-    Writes ``merged`` (Parquet), ``export_csv`` (CSV with a header),
-    ``lookup_errors`` and ``stage_row_counts`` into the attempt folder, and
-    loads ``table`` when it does not exist yet.
+    Every stage is written once into the attempt folder and the next stage
+    reads the written copy: ``tracks_unique_id``, ``tracks_clean``,
+    ``awards_clean``, ``artist_profiles``, ``merged`` (Parquet),
+    ``export_csv`` (CSV with a header), ``lookup_errors`` and
+    ``stage_row_counts``. Row counts of stages that are not written are
+    gathered while the writes run. ``table`` is loaded when it does not exist.
     """
     done = _committed_attempt(spark, output_dir)
     if done is not None:
-        return spark.read.schema(MERGED).parquet(f"{done}/merged")
+        return spark.read.parquet(f"{done}/merged").drop(MATCHED)
 
     attempt = f"{output_dir}/attempt-{uuid.uuid4().hex[:12]}"
     t = Tables(spark, tables_dir)
-    merged = PC.merged_from_inputs(t.tracks, t.awards, t.vocab, t.track_responses,
-                                   t.artist_responses, matched_flag=MATCHED)
-    merged.write.parquet(f"{attempt}/merged_flagged")
-    flagged = spark.read.parquet(f"{attempt}/merged_flagged")
-    flagged.drop(MATCHED).write.parquet(f"{attempt}/merged")
-    stored = spark.read.schema(MERGED).parquet(f"{attempt}/merged")
-
-    load_table_once(stored, table)
-    write_csv(stored, f"{attempt}/export_csv")
+    vocab = t.vocab
+    seen: dict[str, Observation] = {}
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{attempt}/{name}")
+        return spark.read.parquet(f"{attempt}/{name}")
+
+    tracks = _observed(t.tracks, "tracks_read", seen)
+    complete = _observed(PT.complete_tracks(tracks), "tracks_complete", seen)
+    unique_id = stored(PT.unique_track_ids(complete), "tracks_unique_id")
+    tracks_clean = stored(PT.clean_from_unique_ids(unique_id, vocab, keep_row_ord=True), "tracks_clean")
+
+    awards = _observed(t.awards, "awards_read", seen)
+    with_nominee = _observed(PA.with_nominee(awards), "awards_with_nominee", seen)
+    credited = _observed(drop_uncredited(with_nominee, V.terms(vocab, V.CLASSICAL)), "awards_credited", seen)
+    awards_clean = stored(PA.finish_awards(PA.with_resolved_artist(credited, vocab), keep_row_ord=True), "awards_clean")
+
+    profiles = stored(PC.fetch_artist_profiles(t.track_responses, t.artist_responses), "artist_profiles")
+    merged = stored(PC.merge_catalog(tracks_clean, awards_clean, profiles, matched_flag=MATCHED), "merged")
+    rows = merged.drop(MATCHED)
+
+    load_table_once(rows, table)
+    write_csv(rows, f"{attempt}/export_csv")
     lookup_error_rows(t.track_responses, t.artist_responses).write.parquet(f"{attempt}/lookup_errors")
-    stage_row_counts(t, flagged).write.parquet(f"{attempt}/stage_row_counts")
+
+    counted = [
+        (name, F.lit(seen[name].get["rows"]).cast("bigint"))
+        for name in ("tracks_read", "tracks_complete")
+    ]
+    derived = {
+        "tracks_distinct": PT.distinct_complete_tracks(t.tracks),
+        "tracks_unique_id": unique_id,
+        "tracks_unique_core": PT.unique_core_attributes(unique_id),
+        "tracks_clean": tracks_clean,
+    }
+    stages = [_count(df, name) for name, df in derived.items()]
+    for name in ("awards_read", "awards_with_nominee", "awards_credited"):
+        counted.append((name, F.lit(seen[name].get["rows"]).cast("bigint")))
+    stages.append(_count(awards_clean, "awards_clean"))
+    stages.append(merged.agg(F.count(F.lit(1)).alias("m"), F.count_if(F.col(MATCHED)).alias("mm")).select(
+        F.inline(F.array(F.struct(F.lit("merged").alias("stage"), F.col("m").cast("bigint").alias("rows")),
+                         F.struct(F.lit("merged_matched").alias("stage"), F.col("mm").cast("bigint").alias("rows"))))
+    ))
+    stages.append(_count(profiles, "artist_profiles"))
+    audit = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("stage"), v.alias("rows")) for n, v in counted
+    ])))
+    for df in stages:
+        audit = audit.unionByName(df)
+    audit.write.parquet(f"{attempt}/stage_row_counts")
 
     spark.createDataFrame([(attempt,)], "attempt STRING").coalesce(1).write.json(f"{output_dir}/_commit")
-    return stored
+    return rows
+
+
+def read_stage_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The audit table of the committed run in ``output_dir``."""
+    done = _committed_attempt(spark, output_dir)
+    if done is None:
+        raise FileNotFoundError(f"no committed run in {output_dir}")
+    return spark.read.parquet(f"{done}/stage_row_counts")

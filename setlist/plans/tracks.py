@@ -60,11 +60,15 @@ def derive_features(df: DataFrame) -> DataFrame:
     })
 
 
+def clean_from_unique_ids(unique_ids: DataFrame, vocab: DataFrame, keep_row_ord: bool = False) -> DataFrame:
+    """The clean tracks from the first complete row of each track id."""
+    out = derive_features(with_genre_category(most_popular_versions(unique_ids), vocab))
+    return out.select(*(["row_ord"] if keep_row_ord else []), *CLEAN_COLUMNS)
+
+
 def clean_tracks(tracks: DataFrame, vocab: DataFrame, keep_row_ord: bool = False) -> DataFrame:
     """Complete rows, one per track id and per title-artist pair, with labels."""
-    survivors = most_popular_versions(unique_track_ids(complete_tracks(tracks)))
-    out = derive_features(with_genre_category(survivors, vocab))
-    return out.select(*(["row_ord"] if keep_row_ord else []), *CLEAN_COLUMNS)
+    return clean_from_unique_ids(unique_track_ids(complete_tracks(tracks)), vocab, keep_row_ord)
 
 
 def distinct_complete_tracks(tracks: DataFrame) -> DataFrame:

@@ -103,3 +103,8 @@ def test_daily_job_rerun_leaves_one_output(spark, sf001):
     assert len(attempts) == 1
     exported = read_csv(spark, os.path.join(out, attempts[0], "export_csv"), first.schema)
     assert sorted(exported.collect()) == rows
+    from setlist.jobs import stage_row_counts
+    from setlist.plans.etl import read_stage_row_counts
+    audit = {r.stage: r.rows for r in read_stage_row_counts(spark, out).collect()}
+    assert audit == {r.stage: r.rows for r in stage_row_counts(spark, sf001).collect()}
+    assert audit["merged"] == len(rows) and len(audit) == 13

@@ -16,8 +16,8 @@ def _long(spark, groups):
     return spark.createDataFrame(rows, "g string, value double")
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 1024])
-def test_exact_quantiles_match_numpy(spark, buckets):
+@pytest.mark.parametrize("buckets,limit", [(1, None), (3, None), (1024, None), (1024, 200_000), (16, 5)])
+def test_exact_quantiles_match_numpy(spark, buckets, limit):
     rng = random.Random(11)
     groups = {
         "ints": [rng.randrange(10) for _ in range(200)],
@@ -27,7 +27,8 @@ def test_exact_quantiles_match_numpy(spark, buckets):
         "nulls": [None, 2.0, None, 8.0],
     }
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = S.exact_quantiles(S.value_counts(_long(spark, groups), ["g"]), ["g"], probs, buckets=buckets).collect()
+    got = S.exact_quantiles(S.value_counts(_long(spark, groups), ["g"]), ["g"], probs, buckets=buckets,
+                            in_memory_limit=limit).collect()
     got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in got}
     for g, vals in groups.items():
         vals = [v for v in vals if v is not None]
