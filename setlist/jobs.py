@@ -338,3 +338,24 @@ def approx_top_track_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated ten most frequent artist credits, from mergeable summaries."""
     from setlist.operators.sketches import frequent_values
     return frequent_values(_tracks_view(spark, tables_dir), "artists", 10)
+
+
+def unresolved_award_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award rows dropped because no artist could be recovered, with their credits."""
+    t = _t(spark, tables_dir)
+    return R.unresolved_award_credits(PA.resolve_award_artist(t.awards, t.vocab), t.awards)
+
+
+def follower_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of merged records per genre category whose primary artist has followers."""
+    return R.follower_coverage(merged(spark, tables_dir))
+
+
+def category_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nominations, wins and win percentage per award category."""
+    return R.category_win_rates(_awards_view(spark, tables_dir))
+
+
+def top_individual_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten artists credited on the most track rows, credits split at ';'."""
+    return top_values(R.individual_artists(_tracks_view(spark, tables_dir)), "artist", 10)

@@ -220,3 +220,41 @@ def top_artists_by_followers(merged: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+
+
+# ---------------------------------------------------------------- further catalogue reports
+
+def unresolved_award_credits(resolved: DataFrame, awards: DataFrame) -> DataFrame:
+    """Credited award rows whose artist could not be recovered from any field."""
+    missing = resolved.where(F.col("artist").isNull()).select("row_ord")
+    return awards.join(missing, "row_ord", "left_semi").select(
+        "row_ord", "year", "category", "nominee", "workers"
+    )
+
+
+def follower_coverage(merged: DataFrame) -> DataFrame:
+    """Per genre category: merged records, those with followers, and their share."""
+    return merged.groupBy("genre_category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count_if(F.col("followers") > 0).cast("bigint").alias("with_followers"),
+    ).withColumn("pct_with_followers", F.lit(100.0) * F.col("with_followers") / F.col("records"))
+
+
+def category_win_rates(awards_view: DataFrame) -> DataFrame:
+    """Per award category: nominations, wins and the win percentage of decided rows."""
+    stats = awards_view.where(F.col("category").isNotNull()).groupBy("category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("nominations"),
+        F.count_if(F.col("winner")).cast("bigint").alias("wins"),
+        F.count("winner").alias("_decided"),
+    )
+    return stats.select(
+        "category", "nominations", "wins",
+        F.when(F.col("_decided") > 0, F.lit(100.0) * F.col("wins") / F.col("_decided")).alias("win_rate"),
+    )
+
+
+def individual_artists(tracks_view: DataFrame) -> DataFrame:
+    """One row per track row and artist named in its credit (split at ';', stripped)."""
+    from setlist.functions.text import strip_ws
+    names = tracks_view.select(F.explode(F.split(F.col("artists"), ";")).alias("artist"))
+    return names.select(strip_ws("artist").alias("artist")).where(F.col("artist") != "")

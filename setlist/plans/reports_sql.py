@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the reports, used to test them."""
 
-from setlist.plans.awards_sql import AWARDS_FILLED_SQL, AWARDS_VIEW_SQL
+from setlist.plans.awards_sql import AWARDS_FILLED_SQL, AWARDS_VIEW_SQL, RESOLVE_AWARD_ARTIST_SQL, strip_sql
+from setlist.plans.catalog_sql import MERGE_CATALOG_SQL
 from setlist.plans.reports import (
     AUDIO_FEATURES, COHORT_COLUMNS, CORRELATION_COLUMNS, DESCRIBE_COLUMNS,
     DISTINCT_AWARD_COLUMNS, DISTINCT_TRACK_COLUMNS,
@@ -216,3 +217,25 @@ TOP_GENRE_DANCEABILITY_BOX_SQL = f"""
 SELECT t.track_genre, t.rank, t.rows, b.q1, b.median, b.q3, b.iqr, b.whisker_low, b.whisker_high, b.outliers
 FROM ({_TOP5}) t JOIN ({box_sql(TRACKS_VIEW_SQL, "track_genre", "danceability")}) b ON t.track_genre = b.track_genre
 """
+
+
+UNRESOLVED_AWARD_CREDITS_SQL = f"""
+SELECT a.row_ord, a.year, a.category, a.nominee, a.workers
+FROM awards a JOIN ({RESOLVE_AWARD_ARTIST_SQL}) r ON a.row_ord = r.row_ord WHERE r.artist IS NULL
+"""
+
+FOLLOWER_COVERAGE_SQL = f"""
+SELECT genre_category, count(*)::BIGINT AS records, count(*) FILTER (WHERE followers > 0)::BIGINT AS with_followers,
+  100.0::DOUBLE * count(*) FILTER (WHERE followers > 0) / count(*) AS pct_with_followers
+FROM ({MERGE_CATALOG_SQL}) GROUP BY genre_category
+"""
+
+CATEGORY_WIN_RATES_SQL = f"""
+SELECT category, count(*)::BIGINT AS nominations, count(*) FILTER (WHERE winner)::BIGINT AS wins,
+  CASE WHEN count(winner) > 0 THEN 100.0::DOUBLE * count(*) FILTER (WHERE winner) / count(winner) END AS win_rate
+FROM ({AWARDS_VIEW_SQL}) WHERE category IS NOT NULL GROUP BY category
+"""
+
+TOP_INDIVIDUAL_ARTISTS_SQL = top_sql(
+    f"SELECT {strip_sql('x')} AS artist FROM (SELECT unnest(string_split(artists, ';')) AS x FROM ({TRACKS_VIEW_SQL}))",
+    "artist", 10, "artist <> ''")

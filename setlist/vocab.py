@@ -9,6 +9,8 @@ categories and CSV null tokens). Lists that become regular expressions or
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, functions as F
 
 MAX_TERMS = 10_000
@@ -25,12 +27,25 @@ def kind_rows(vocab: DataFrame, kind: str) -> DataFrame:
     return vocab.where(F.col("kind") == kind).select("pos", "term", "grp")
 
 
+_LISTS: "weakref.WeakKeyDictionary[DataFrame, dict[str, list[str]]]" = weakref.WeakKeyDictionary()
+
+
+def _lists(vocab: DataFrame) -> dict[str, list[str]]:
+    """All term lists of ``vocab`` in one bounded fetch, remembered per frame."""
+    if vocab not in _LISTS:
+        rows = vocab.select("kind", "pos", "term").limit(MAX_TERMS + 1).collect()
+        if len(rows) > MAX_TERMS:
+            raise ValueError(f"vocab has more than {MAX_TERMS} rows")
+        lists: dict[str, list[tuple[int, str]]] = {}
+        for r in rows:
+            lists.setdefault(r["kind"], []).append((r["pos"], r["term"]))
+        _LISTS[vocab] = {k: [t for _, t in sorted(v, key=lambda x: x[0])] for k, v in lists.items()}
+    return _LISTS[vocab]
+
+
 def terms(vocab: DataFrame, kind: str) -> list[str]:
     """Terms of one kind in ``pos`` order (bounded driver fetch)."""
-    rows = kind_rows(vocab, kind).orderBy("pos").limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"vocab kind {kind!r} has more than {MAX_TERMS} terms")
-    return [r["term"] for r in rows]
+    return list(_lists(vocab).get(kind, []))
 
 
 def genre_map(vocab: DataFrame) -> DataFrame:
