@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from setlist.functions.text import is_missing
 from setlist.operators.cleaning import is_floating
+from setlist.session import shared_dir
 
 
 def to_long(df: DataFrame, columns: Sequence[str], name: str = "column_name", value: str = "value",
@@ -40,6 +41,9 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
 
 IN_MEMORY_DISTINCT_LIMIT = 200_000
 
+# Above this many value ranges the range table is shuffle-joined, not broadcast.
+BROADCAST_RANGE_LIMIT = 500_000
+
 
 def exact_quantiles(
     counts: DataFrame,
@@ -48,6 +52,7 @@ def exact_quantiles(
     value: str = "value",
     buckets: int = 1024,
     in_memory_limit: int | None = IN_MEMORY_DISTINCT_LIMIT,
+    sort_limit: int = IN_MEMORY_DISTINCT_LIMIT,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles per group.
 
@@ -69,7 +74,21 @@ def exact_quantiles(
                 F.percentile(F.col(value), [float(p) for p in probs], F.col("_n")).alias("_q")
             )
             return found.select(*groups, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    return range_bucketed_quantiles(counts, groups, probs, value, buckets)
+    return range_bucketed_quantiles(counts, groups, probs, value, buckets, sort_limit)
+
+
+def _materialize(ranges: DataFrame) -> tuple[DataFrame, int, int]:
+    """Checkpoint a small range table; return it with its widest ``_d`` and row count."""
+    shared_dir(ranges.sparkSession)
+    ranges = ranges.checkpoint(eager=True)
+    widest, rows = ranges.agg(F.max("_d"), F.count(F.lit(1))).first()
+    return ranges, widest or 0, rows
+
+
+def _values_in(counts: DataFrame, ranges: DataFrame, rows: int, groups: list[str], value: str) -> DataFrame:
+    """Rows of ``counts`` whose value lies in one of its group's ``[_lo, _hi]`` ranges."""
+    side = F.broadcast(ranges) if rows <= BROADCAST_RANGE_LIMIT else ranges
+    return counts.join(side, groups).where(F.col(value).between(F.col("_lo"), F.col("_hi")))
 
 
 def range_bucketed_quantiles(
@@ -78,63 +97,78 @@ def range_bucketed_quantiles(
     probs: Sequence[float],
     value: str = "value",
     buckets: int = 1024,
+    sort_limit: int = IN_MEMORY_DISTINCT_LIMIT,
+    max_rounds: int = 16,
 ) -> DataFrame:
     """Exact quantiles without holding or sorting any group whole.
 
-    Values are cut into ``buckets`` equal-width ranges per group; a prefix
-    sum over the small table of range counts locates the range holding each
-    wanted rank, and only those ranges are sorted.
+    Every wanted rank starts in its group's whole value range. While a range
+    holds more than ``sort_limit`` distinct values it is cut into
+    ``buckets`` equal-width sub-ranges; a prefix sum over the small table of
+    sub-range counts finds the sub-range holding each rank, and its smallest
+    to largest value becomes the new range. One far outlier therefore costs
+    an extra round instead of one huge sort. Only the final ranges, each
+    with at most ``sort_limit`` distinct values, are sorted. The range table
+    has a few rows per group; it is checkpointed between rounds.
     """
     groups = list(groups)
-    stats = counts.groupBy(*groups).agg(
-        F.sum("_n").alias("_total"), F.min(value).alias("_lo"), F.max(value).alias("_hi")
+    v = F.col(value)
+    ranges, widest, rows = _materialize(counts.groupBy(*groups).agg(
+        F.min(value).alias("_lo"), F.max(value).alias("_hi"),
+        F.lit(0).cast("bigint").alias("_base"), F.sum("_n").cast("bigint").alias("_tot"),
+        F.count(F.lit(1)).alias("_d"),
+    ))
+    pos = [F.lit(float(p)) * (F.col("_tot") - 1) for p in probs]
+    wanted = ranges.select(*groups, F.explode(F.array_distinct(F.array(
+        *[F.floor(x) for x in pos], *[F.ceil(x) for x in pos]
+    ))).alias("_rank"))
+    positions = ranges.select(*groups, F.posexplode(F.array(*pos)).alias("_qi", "_pos"))
+
+    rounds = max_rounds if buckets > 1 else 0
+    while widest > sort_limit and rounds > 0:
+        rounds -= 1
+        span = F.col("_hi") - F.col("_lo")
+        sub = F.when(span == 0, F.lit(0)).otherwise(
+            F.least(F.floor((v - F.col("_lo")) / span * buckets), F.lit(buckets - 1))
+        )
+        wide = ranges.where(F.col("_d") > sort_limit)
+        inside = _values_in(counts, wide.select(*groups, "_lo", "_hi", "_base"), rows, groups, value)
+        subs = inside.groupBy(*groups, "_lo", "_hi", "_base", sub.cast("int").alias("_s")).agg(
+            F.sum("_n").alias("_cnt"), F.count(F.lit(1)).alias("_sd"),
+            F.min(value).alias("_smin"), F.max(value).alias("_smax"),
+        )
+        earlier = Window.partitionBy(*groups, "_lo", "_hi").orderBy("_s").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        subs = subs.withColumn("_start", F.col("_base") + F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
+        hit = subs.join(wanted, groups).where(
+            (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_cnt"))
+        )
+        narrowed = hit.select(
+            *groups, F.col("_smin").alias("_lo"), F.col("_smax").alias("_hi"),
+            F.col("_start").cast("bigint").alias("_base"), F.col("_cnt").cast("bigint").alias("_tot"),
+            F.col("_sd").alias("_d"),
+        ).distinct()
+        ranges, widest, rows = _materialize(ranges.where(F.col("_d") <= sort_limit).unionByName(narrowed))
+
+    inside = _values_in(counts, ranges.select(*groups, "_lo", "_hi", "_base"), rows, groups, value)
+    before = Window.partitionBy(*groups, "_lo", "_hi").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    inside = inside.withColumn("_vstart", F.col("_base") + F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    picked = inside.join(wanted, groups).where(
+        (F.col("_rank") >= F.col("_vstart")) & (F.col("_rank") < F.col("_vstart") + F.col("_n"))
     )
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col(value) - F.col("_lo")) / span * buckets), F.lit(buckets - 1))
+    at = picked.groupBy(*groups).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("_rank"), v))).alias("_at")
     )
-    tagged = counts.join(stats.select(*groups, "_lo", "_hi"), groups).select(
-        *groups, value, "_n", bucket.cast("int").alias("_b")
+    lo = F.col("_at")[F.floor("_pos")]
+    hi = F.col("_at")[F.ceil("_pos")]
+    q = positions.join(at, groups).select(
+        *groups, "_qi", _lerp(lo, hi, F.col("_pos") - F.floor("_pos")).alias("_q")
     )
-    earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = tagged.groupBy(*groups, "_b").agg(F.sum("_n").alias("_cnt")).withColumn(
-        "_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))
+    return q.groupBy(*groups).agg(
+        *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))]
     )
 
-    pos = [F.lit(float(p)) * (F.col("_total") - 1) for p in probs]
-    wanted = F.array(*[
-        F.struct(F.lit(i).alias("qi"), F.floor(x).alias("rank"), x.alias("pos"))
-        for i, x in enumerate(pos)
-    ] + [
-        F.struct(F.lit(i).alias("qi"), F.ceil(x).alias("rank"), x.alias("pos"))
-        for i, x in enumerate(pos)
-    ])
-    ranks = stats.select(*groups, F.inline(wanted))
-    located = ranks.join(per_bucket, groups).where(
-        (F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("_before") + F.col("_cnt"))
-    ).select(*groups, "qi", "rank", "pos", "_b", "_before")
-
-    chosen = tagged.join(located.select(*groups, "_b"), [*groups, "_b"], "left_semi")
-    inside = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    chosen = chosen.withColumn("_vbefore", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    start = F.col("_before") + F.col("_vbefore")
-    picked = located.join(chosen, [*groups, "_b"]).where(
-        (F.col("rank") >= start) & (F.col("rank") < start + F.col("_n"))
-    )
-
-    aggs = []
-    for i in range(len(probs)):
-        mine = F.col("qi") == i
-        aggs += [
-            F.max(F.when(mine & (F.col("rank") == F.floor("pos")), F.col(value))).alias(f"_lo{i}"),
-            F.max(F.when(mine & (F.col("rank") == F.ceil("pos")), F.col(value))).alias(f"_hi{i}"),
-            F.max(F.when(mine, F.col("pos") - F.floor("pos"))).alias(f"_t{i}"),
-        ]
-    found = picked.groupBy(*groups).agg(*aggs)
-    return found.select(*groups, *[
-        _lerp(F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_t{i}")).alias(f"q{i}") for i in range(len(probs))
-    ])
-
 
 def describe(df: DataFrame, columns: Sequence[str], name: str = "column_name",
              quantiles: str = "exact") -> DataFrame:

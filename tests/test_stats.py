@@ -16,8 +16,11 @@ def _long(spark, groups):
     return spark.createDataFrame(rows, "g string, value double")
 
 
-@pytest.mark.parametrize("buckets,limit", [(1, None), (3, None), (1024, None), (1024, 200_000), (16, 5)])
-def test_exact_quantiles_match_numpy(spark, buckets, limit):
+@pytest.mark.parametrize("buckets,limit,sort_limit", [
+    (1, None, 200_000), (3, None, 200_000), (1024, None, 200_000), (1024, 200_000, 200_000), (16, 5, 200_000),
+    (4, None, 1), (2, None, 3), (1024, None, 2), (16, 5, 4),
+])
+def test_exact_quantiles_match_numpy(spark, buckets, limit, sort_limit):
     rng = random.Random(11)
     groups = {
         "ints": [rng.randrange(10) for _ in range(200)],
@@ -25,10 +28,13 @@ def test_exact_quantiles_match_numpy(spark, buckets, limit):
         "one": [4.0],
         "four": [1.0, 2.0, 3.0, 4.0],
         "nulls": [None, 2.0, None, 8.0],
+        # One far outlier puts every other value into the first equal-width bucket.
+        "outlier": [float(i) for i in range(300)] + [1e15],
+        "negative": [-1e12] + [rng.uniform(-5, 5) for _ in range(120)] + [3.0] * 40,
     }
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     got = S.exact_quantiles(S.value_counts(_long(spark, groups), ["g"]), ["g"], probs, buckets=buckets,
-                            in_memory_limit=limit).collect()
+                            in_memory_limit=limit, sort_limit=sort_limit).collect()
     got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in got}
     for g, vals in groups.items():
         vals = [v for v in vals if v is not None]
