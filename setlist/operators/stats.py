@@ -53,6 +53,7 @@ def exact_quantiles(
     buckets: int = 1024,
     in_memory_limit: int | None = IN_MEMORY_DISTINCT_LIMIT,
     sort_limit: int = IN_MEMORY_DISTINCT_LIMIT,
+    stored: bool = False,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles per group.
 
@@ -65,8 +66,14 @@ def exact_quantiles(
     value counts; its per-group buffer holds at most that many entries.
     Beyond it (or with ``in_memory_limit=None``) no group is held or sorted
     whole: ``range_bucketed_quantiles`` does the work.
+
+    ``counts`` is read several times (the measuring job, then the quantile
+    passes), so it is checkpointed first and the base table is scanned
+    once; pass ``stored=True`` when it already is.
     """
     groups = list(groups)
+    if not stored:
+        counts = stored_counts(counts)
     if in_memory_limit is not None:
         widest = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
         if widest is None or widest <= in_memory_limit:
@@ -77,6 +84,13 @@ def exact_quantiles(
     return range_bucketed_quantiles(counts, groups, probs, value, buckets, sort_limit)
 
 
+def stored_counts(counts: DataFrame) -> DataFrame:
+    """``counts`` written once to the checkpoint folder, so that every later
+    read starts from the stored rows instead of rescanning the base table."""
+    shared_dir(counts.sparkSession)
+    return counts.checkpoint(eager=True)
+
+
 def _materialize(ranges: DataFrame) -> tuple[DataFrame, int, int]:
     """Checkpoint a small range table; return it with its widest ``_d`` and row count."""
     shared_dir(ranges.sparkSession)
@@ -325,8 +339,8 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     outliers)``: quartiles interpolate linearly, whiskers are the furthest
     values within 1.5 IQR of the box, outliers the values beyond them.
     """
-    counts = value_counts(df.select(group, F.col(value).cast("double").alias("value")), [group])
-    q = exact_quantiles(counts, [group], [0.25, 0.5, 0.75]).select(
+    counts = stored_counts(value_counts(df.select(group, F.col(value).cast("double").alias("value")), [group]))
+    q = exact_quantiles(counts, [group], [0.25, 0.5, 0.75], stored=True).select(
         group, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     low_fence = F.col("q1") - 1.5 * F.col("iqr")
