@@ -11,7 +11,7 @@ import pytest
 
 from setlist import jobs
 
-# Jobs that write files as their main effect are planned elsewhere.
+# Jobs that write files as their main effect, and the shared merge helper.
 WRITERS = {"export_catalog_csv", "export_json_records", "catalog_etl", "merged"}
 
 LAZY_JOBS = sorted(
