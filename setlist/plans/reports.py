@@ -203,6 +203,12 @@ def top_genre_danceability_box(tracks_view: DataFrame, k: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- merged catalogue
 
 def shares(df: DataFrame, column: str, count_name: str = "rows") -> DataFrame:
+    """``(column, count_name, pct)``: rows per value and their percentage of all rows.
+
+    The total is a window over the per-value counts, so one task sees one
+    row per distinct value; meant for columns with a bounded domain (genre
+    categories, award categories, flags), never for free text or ids.
+    """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
     total = F.sum(count_name).over(Window.partitionBy())
     return counts.select(column, F.col(count_name).cast("bigint").alias(count_name),
