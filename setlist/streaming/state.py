@@ -26,7 +26,10 @@ def _best_row(pdfs: Iterator[pd.DataFrame], rank: Sequence[str], ascending: Sequ
     for pdf in pdfs:
         if pdf.empty:
             continue
-        top = pdf.sort_values(list(rank), ascending=list(ascending), kind="mergesort").head(1)
+        if len(pdf) == 1:
+            top = pdf
+        else:
+            top = pdf.sort_values(list(rank), ascending=list(ascending), kind="mergesort").head(1)
         if best is None:
             best = top
         else:
