@@ -359,3 +359,8 @@ def category_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_individual_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten artists credited on the most track rows, credits split at ';'."""
     return top_values(R.individual_artists(_tracks_view(spark, tables_dir)), "artist", 10)
+
+
+def popularity_by_award_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks, mean popularity and features of clean tracks by award outcome."""
+    return R.popularity_by_award_outcome(merged(spark, tables_dir))

@@ -8,6 +8,7 @@ from setlist import vocab as V
 from setlist.operators import stats as S
 from setlist.operators.cleaning import drop_rows_any_null
 from setlist.operators.dedup import duplicate_count
+from setlist.operators.joins import NOT_APPLICABLE
 from setlist.operators.topk import top_values
 from setlist.plans.awards import ANALYSIS_COLUMNS, VARIOUS_ARTISTS, new_artists_filled
 from setlist.schemas import TRACK_DATA_COLUMNS
@@ -264,3 +265,31 @@ def individual_artists(tracks_view: DataFrame) -> DataFrame:
     from setlist.functions.text import strip_ws
     names = tracks_view.select(F.explode(F.split(F.col("artists"), ";")).alias("artist"))
     return names.select(strip_ws("artist").alias("artist")).where(F.col("artist") != "")
+
+
+def popularity_by_award_outcome(merged: DataFrame) -> DataFrame:
+    """Per award outcome of a clean track: tracks, mean popularity and features.
+
+    A track is ``won`` when one of its merged rows holds a winning
+    nomination, ``nominated`` when its title matched an award but none won,
+    ``unmatched`` otherwise. Track attributes repeat on every merged row of
+    the track, so the first grouping (by track id, unique among clean
+    tracks) reads them with ``max``; both groupings combine map-side.
+    """
+    per_track = merged.groupBy("track_id").agg(
+        F.max(F.col("is_nominated").cast("int")).alias("_won"),
+        F.max((F.col("category") != NOT_APPLICABLE).cast("int")).alias("_matched"),
+        *[F.max(c).alias(c) for c in ("popularity", "danceability", "energy", "popularity_tier")],
+    )
+    outcome = (
+        F.when(F.col("_won") == 1, F.lit("won"))
+        .when(F.col("_matched") == 1, F.lit("nominated"))
+        .otherwise(F.lit("unmatched"))
+    )
+    return per_track.groupBy(outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("tracks"),
+        F.avg("popularity").alias("mean_popularity"),
+        F.avg("danceability").alias("mean_danceability"),
+        F.avg("energy").alias("mean_energy"),
+        (F.lit(100.0) * F.count_if(F.col("popularity_tier") == "Popular") / F.count(F.lit(1))).alias("pct_popular"),
+    )

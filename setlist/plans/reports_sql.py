@@ -239,3 +239,17 @@ FROM ({AWARDS_VIEW_SQL}) WHERE category IS NOT NULL GROUP BY category
 TOP_INDIVIDUAL_ARTISTS_SQL = top_sql(
     f"SELECT {strip_sql('x')} AS artist FROM (SELECT unnest(string_split(artists, ';')) AS x FROM ({TRACKS_VIEW_SQL}))",
     "artist", 10, "artist <> ''")
+
+POPULARITY_BY_AWARD_OUTCOME_SQL = f"""
+WITH t AS (
+  SELECT track_id, max(is_nominated::INT) AS won, max((category <> 'No Aplicable')::INT) AS matched,
+    max(popularity) AS popularity, max(danceability) AS danceability, max(energy) AS energy,
+    max(popularity_tier) AS popularity_tier
+  FROM ({MERGE_CATALOG_SQL}) GROUP BY track_id
+)
+SELECT CASE WHEN won = 1 THEN 'won' WHEN matched = 1 THEN 'nominated' ELSE 'unmatched' END AS outcome,
+  count(*)::BIGINT AS tracks, avg(popularity)::DOUBLE AS mean_popularity,
+  avg(danceability)::DOUBLE AS mean_danceability, avg(energy)::DOUBLE AS mean_energy,
+  100.0::DOUBLE * count(*) FILTER (WHERE popularity_tier = 'Popular') / count(*) AS pct_popular
+FROM t GROUP BY 1
+"""
