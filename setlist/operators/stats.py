@@ -125,7 +125,11 @@ def range_bucketed_quantiles(
     with at most ``sort_limit`` distinct values, are sorted. The range table
     has a few rows per group; it is checkpointed between rounds.
     """
-    groups = list(groups)
+    names = list(groups)
+    # One struct key: struct join keys match null fields, so a null group
+    # keeps its rows through the joins below.
+    counts = counts.select(F.struct(*names).alias("_grp"), value, "_n")
+    groups = ["_grp"]
     v = F.col(value)
     ranges, widest, rows = _materialize(counts.groupBy(*groups).agg(
         F.min(value).alias("_lo"), F.max(value).alias("_hi"),
@@ -179,9 +183,11 @@ def range_bucketed_quantiles(
     q = positions.join(at, groups).select(
         *groups, "_qi", _lerp(lo, hi, F.col("_pos") - F.floor("_pos")).alias("_q")
     )
-    return q.groupBy(*groups).agg(
+    found = q.groupBy(*groups).agg(
         *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))]
     )
+    return found.select(*[F.col("_grp")[n].alias(n) for n in names],
+                        *[f"q{i}" for i in range(len(probs))])
 
 
 def describe(df: DataFrame, columns: Sequence[str], name: str = "column_name",
@@ -346,7 +352,10 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     low_fence = F.col("q1") - 1.5 * F.col("iqr")
     high_fence = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col("value")
-    joined = counts.join(q, group)
+    # Joined on a one-field struct so that a null group finds its quartiles.
+    joined = counts.withColumn("_gk", F.struct(group)).join(
+        q.withColumn("_gk", F.struct(group)).drop(group), "_gk"
+    )
     return joined.groupBy(group, "q1", "median", "q3", "iqr").agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.min(F.when(v >= low_fence, v)).alias("whisker_low"),

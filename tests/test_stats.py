@@ -31,6 +31,7 @@ def test_exact_quantiles_match_numpy(spark, buckets, limit, sort_limit):
         # One far outlier puts every other value into the first equal-width bucket.
         "outlier": [float(i) for i in range(300)] + [1e15],
         "negative": [-1e12] + [rng.uniform(-5, 5) for _ in range(120)] + [3.0] * 40,
+        None: [5.0, 1.0, 3.0],
     }
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     got = S.exact_quantiles(S.value_counts(_long(spark, groups), ["g"]), ["g"], probs, buckets=buckets,
@@ -86,10 +87,11 @@ def test_correlation_matches_numpy_and_constant_is_null(spark):
     assert got[("a", "d")] == pytest.approx(np.corrcoef(a[mask], b[mask])[0, 1], rel=1e-9)
 
 
-def test_box_stats(spark):
+@pytest.mark.parametrize("group", ["x", None])
+def test_box_stats(spark, group):
     vals = [1.0, 2.0, 3.0, 4.0, 5.0, 100.0, -50.0]
-    df = spark.createDataFrame([("x", v) for v in vals], "g string, v double")
-    r = S.box_stats(df, "g", "v").collect()[0]
+    df = spark.createDataFrame([(group, v) for v in vals] + [("other", 0.0)], "g string, v double")
+    r = [r for r in S.box_stats(df, "g", "v").collect() if r.g == group][0]
     q1, med, q3 = np.quantile(vals, [0.25, 0.5, 0.75])
     iqr = q3 - q1
     inside = [v for v in vals if q1 - 1.5 * iqr <= v <= q3 + 1.5 * iqr]
