@@ -75,21 +75,26 @@ def prefix_offsets(
     the running sum is finished inside each range, so no task sorts more
     than ``width`` rows of one partition.
     """
-    partition = list(partition)
     step = F.lit(1).cast("bigint") if size is None else F.col(size).cast("bigint")
-    tagged = df.withColumns({"_range": F.floor(F.col(order) / F.lit(width)), "_step": step})
-    ranges = tagged.groupBy(*partition, "_range").agg(F.sum("_step").alias("_range_sum"))
-    earlier_ranges = Window.partitionBy(*partition).orderBy("_range").rowsBetween(
+    extra = {"_range": F.floor(F.col(order) / F.lit(width)), "_step": step}
+    # The partition columns travel as one struct key: struct join keys match
+    # null fields, so rows of a null partition key are numbered, not dropped.
+    part = ["_part"] if partition else []
+    if partition:
+        extra["_part"] = F.struct(*partition)
+    tagged = df.withColumns(extra)
+    ranges = tagged.groupBy(*part, "_range").agg(F.sum("_step").alias("_range_sum"))
+    earlier_ranges = Window.partitionBy(*part).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1
     )
     ranges = ranges.select(
-        *partition, "_range",
+        *part, "_range",
         F.coalesce(F.sum("_range_sum").over(earlier_ranges), F.lit(0)).alias("_range_start"),
     )
-    earlier_rows = Window.partitionBy(*partition, "_range").orderBy(order).rowsBetween(
+    earlier_rows = Window.partitionBy(*part, "_range").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    out = tagged.join(ranges, [*partition, "_range"]).withColumn(
+    out = tagged.join(ranges, [*part, "_range"]).withColumn(
         name,
         (F.col("_range_start") + F.coalesce(F.sum("_step").over(earlier_rows), F.lit(0))).cast("bigint"),
     )

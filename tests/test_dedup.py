@@ -65,11 +65,12 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
     assert sorted(clean_tracks(tracks, vocab).collect()) == sorted(clean_tracks(tracks.coalesce(1), vocab).collect())
 
 
-def test_prefix_offsets_match_brute_force_with_a_hot_partition(spark):
+def test_prefix_offsets_match_brute_force_with_hot_and_null_partitions(spark):
     rng = random.Random(7)
     rows = []
     for i in range(600):
-        key = "hot" if rng.random() < 0.4 else f"k{rng.randrange(20)}"
+        draw = rng.random()
+        key = "hot" if draw < 0.4 else None if draw < 0.5 else f"k{rng.randrange(20)}"
         rows.append((key, i * 3 + rng.randrange(3), rng.randrange(1, 4)))
     df = spark.createDataFrame(rows, "k string, o long, s long")
     got = {(r.k, r.o): r.start for r in prefix_offsets(df, "o", "s", ["k"], "start", width=8).collect()}
