@@ -190,15 +190,8 @@ def range_bucketed_quantiles(
                         *[f"q{i}" for i in range(len(probs))])
 
 
-def describe(df: DataFrame, columns: Sequence[str], name: str = "column_name",
-             quantiles: str = "exact") -> DataFrame:
-    """count, mean, std (n-1), min, q25, q50, q75 and max per column.
-
-    Moments come from one wide aggregate. Quartiles are exact
-    (``exact_quantiles``) or, with ``quantiles="approx"``, from
-    ``percentile_approx`` whose sketch has a fixed memory bound.
-    """
-    columns = list(columns)
+def _wide_moments(df: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """``(position, name, count, mean, std, min, max)`` from one wide aggregate."""
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
@@ -207,7 +200,6 @@ def describe(df: DataFrame, columns: Sequence[str], name: str = "column_name",
             F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
             F.max(x).alias(f"{c}__max"),
         ]
-    wide = df.agg(*aggs)
     stack = F.explode(F.array(*[
         F.struct(
             F.lit(i).alias("position"), F.lit(c).alias(name),
@@ -216,14 +208,56 @@ def describe(df: DataFrame, columns: Sequence[str], name: str = "column_name",
             F.col(f"{c}__max").alias("max"),
         ) for i, c in enumerate(columns)
     ]))
-    moments = wide.select(stack.alias("s")).select("s.*")
+    return df.agg(*aggs).select(stack.alias("s")).select("s.*")
+
+
+def _counted_moments(counts: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """The same moments from ``(name, value, _n)`` triples.
+
+    The deviation is a second pass over the triples around each group's
+    mean (the two-pass form, at least as stable as a streaming update);
+    columns without values keep their row with a count of 0.
+    """
+    v, n = F.col("value"), F.col("_n")
+    sums = counts.groupBy(name).agg(
+        F.sum(n).alias("count"), (F.sum(v * n) / F.sum(n)).alias("mean"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
+    )
+    spread = counts.join(sums.select(name, F.col("mean").alias("_mean")), name).groupBy(name).agg(
+        F.sum(n * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_ss")
+    )
+    positions = counts.sparkSession.createDataFrame(
+        list(enumerate(columns)), f"position INT, {name} STRING"
+    )
+    return positions.join(sums, name, "left").join(spread, name, "left").select(
+        "position", name, F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
+        "min", "max",
+    )
+
+
+def describe(df: DataFrame, columns: Sequence[str], name: str = "column_name",
+             quantiles: str = "exact") -> DataFrame:
+    """count, mean, std (n-1), min, q25, q50, q75 and max per column.
+
+    Exact: the input is unpivoted and reduced once to stored ``(column,
+    value, count)`` triples, and every statistic, quartiles included
+    (``exact_quantiles``), is computed from them, so the input's plan runs
+    a single time. ``quantiles="approx"``: moments from one wide aggregate
+    and quartiles from ``percentile_approx``, whose sketch has a fixed
+    memory bound, in one job that never stores the distinct values.
+    """
+    columns = list(columns)
     long_df = to_long(df, columns, name)
     if quantiles == "approx":
+        moments = _wide_moments(df, columns, name)
         q = long_df.groupBy(name).agg(
             F.percentile_approx("value", [0.25, 0.5, 0.75], 10000).alias("_q")
         ).select(name, *[F.col("_q")[i].alias(f"q{i}") for i in range(3)])
     else:
-        q = exact_quantiles(value_counts(long_df, [name]), [name], [0.25, 0.5, 0.75])
+        counts = stored_counts(value_counts(long_df, [name]))
+        moments = _counted_moments(counts, columns, name)
+        q = exact_quantiles(counts, [name], [0.25, 0.5, 0.75], stored=True)
     out = moments.join(q, name, "left")
     return out.orderBy("position").select(
         name, F.col("count").cast("bigint").alias("count"), "mean", "std", "min",

@@ -110,3 +110,25 @@ def test_profile_counts_nan_as_missing(spark):
     got = {r.column_name: r for r in S.column_profile(df, distinct=True, longest=True).collect()}
     assert (got["f"].non_null, got["f"].nulls, got["f"].distinct_values, got["f"].longest_text) == (1, 2, 1, None)
     assert (got["s"].non_null, got["s"].nulls, got["s"].distinct_values, got["s"].longest_text) == (2, 1, 2, 1)
+
+
+@pytest.mark.parametrize("quantiles", ["exact", "approx"])
+def test_describe_matches_numpy_with_edge_columns(spark, quantiles):
+    rng = random.Random(4)
+    n = 60
+    spread = [rng.uniform(-10, 10) for _ in range(n)]
+    rows = [(spread[i], 7.0 if i == 0 else None, None, 2.5, float(i % 4)) for i in range(n)]
+    df = spark.createDataFrame(rows, "spread double, single double, empty double, flat double, ints double")
+    got = {r.column_name: r for r in S.describe(df, ["spread", "single", "empty", "flat", "ints"], quantiles=quantiles).collect()}
+    assert list(got) == ["spread", "single", "empty", "flat", "ints"]
+    for c, vals in {"spread": spread, "flat": [2.5] * n, "ints": [float(i % 4) for i in range(n)]}.items():
+        a = np.array(vals)
+        r = got[c]
+        assert (r["count"], r["min"], r["max"]) == (n, a.min(), a.max())
+        assert r["mean"] == pytest.approx(a.mean(), rel=1e-12, abs=1e-12)
+        assert r["std"] == pytest.approx(a.std(ddof=1), rel=1e-9, abs=1e-12)
+        if quantiles == "exact":
+            assert [r.q25, r.q50, r.q75] == pytest.approx(list(np.quantile(a, [0.25, 0.5, 0.75])), rel=1e-12)
+    single, empty = got["single"], got["empty"]
+    assert (single["count"], single["mean"], single["std"], single["min"], single["max"]) == (1, 7.0, None, 7.0, 7.0)
+    assert (empty["count"], empty["mean"], empty["std"], empty["min"], empty["q50"], empty["max"]) == (0, None, None, None, None, None)
