@@ -211,28 +211,38 @@ def _wide_moments(df: DataFrame, columns: list[str], name: str) -> DataFrame:
     return df.agg(*aggs).select(stack.alias("s")).select("s.*")
 
 
-def _counted_moments(counts: DataFrame, columns: list[str], name: str) -> DataFrame:
-    """The same moments from ``(name, value, _n)`` triples.
+def counted_moments(counts: DataFrame, group: str, value: str = "value") -> DataFrame:
+    """``(group, count, mean, std, min, max)`` from ``(group, value, _n)`` triples.
 
-    The deviation is a second pass over the triples around each group's
-    mean (the two-pass form, at least as stable as a streaming update);
-    columns without values keep their row with a count of 0.
+    The deviation (n - 1 in the denominator) is a second pass over the
+    triples around each group's mean: the two-pass form, at least as stable
+    as a streaming update. Both passes read distinct values, not rows.
     """
-    v, n = F.col("value"), F.col("_n")
-    sums = counts.groupBy(name).agg(
+    v, n = F.col(value), F.col("_n")
+    # Joined on a one-field struct so that a null group keeps its row.
+    keyed = counts.withColumn("_gk", F.struct(group))
+    sums = keyed.groupBy("_gk").agg(
         F.sum(n).alias("count"), (F.sum(v * n) / F.sum(n)).alias("mean"),
         F.min(v).alias("min"), F.max(v).alias("max"),
     )
-    spread = counts.join(sums.select(name, F.col("mean").alias("_mean")), name).groupBy(name).agg(
+    spread = keyed.join(sums.select("_gk", F.col("mean").alias("_mean")), "_gk").groupBy("_gk").agg(
         F.sum(n * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_ss")
     )
+    return sums.join(spread, "_gk").select(
+        F.col("_gk")[group].alias(group), "count", "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
+        "min", "max",
+    )
+
+
+def _counted_moments(counts: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """``counted_moments`` per column, in column order; a column without
+    values keeps its row with a count of 0."""
     positions = counts.sparkSession.createDataFrame(
         list(enumerate(columns)), f"position INT, {name} STRING"
     )
-    return positions.join(sums, name, "left").join(spread, name, "left").select(
-        "position", name, F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean",
-        F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
-        "min", "max",
+    return positions.join(counted_moments(counts, name), name, "left").select(
+        "position", name, F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean", "std", "min", "max",
     )
 
 
@@ -316,9 +326,9 @@ def kernel_density(long_df: DataFrame, points: int = 200, hist_bins: int = 50,
     spread give no rows.
     """
     counts = value_counts(long_df, [feature], value)
-    stats = long_df.where(F.col(value).isNotNull()).groupBy(feature).agg(
-        F.count(value).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"),
-        F.stddev_samp(value).alias("_s"),
+    stats = counted_moments(counts, feature, value).select(
+        feature, F.col("count").alias("_n"), F.col("min").alias("_lo"), F.col("max").alias("_hi"),
+        F.col("std").alias("_s"),
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
     step = (F.col("_hi") - F.col("_lo")) / (points - 1)

@@ -132,3 +132,12 @@ def test_describe_matches_numpy_with_edge_columns(spark, quantiles):
     single, empty = got["single"], got["empty"]
     assert (single["count"], single["mean"], single["std"], single["min"], single["max"]) == (1, 7.0, None, 7.0, 7.0)
     assert (empty["count"], empty["mean"], empty["std"], empty["min"], empty["q50"], empty["max"]) == (0, None, None, None, None, None)
+
+
+def test_counted_moments_keep_a_null_group(spark):
+    vals = {"a": [1.0, 2.0, 2.0, 9.0], None: [3.0, 5.0]}
+    got = {r.g: r for r in S.counted_moments(S.value_counts(_long(spark, vals), ["g"]), "g").collect()}
+    for g, data in vals.items():
+        a = np.array(data)
+        assert (got[g]["count"], got[g]["min"], got[g]["max"]) == (len(a), a.min(), a.max())
+        assert (got[g]["mean"], got[g]["std"]) == pytest.approx((a.mean(), a.std(ddof=1)), rel=1e-12)
