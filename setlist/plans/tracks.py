@@ -66,9 +66,23 @@ def clean_from_unique_ids(unique_ids: DataFrame, vocab: DataFrame, keep_row_ord:
     return out.select(*(["row_ord"] if keep_row_ord else []), *CLEAN_COLUMNS)
 
 
+# Inputs of the clean columns and labels; the other audio columns only take
+# part in the completeness check, so they are dropped before either shuffle.
+CLEAN_INPUTS = [
+    "row_ord", "track_id", "artists", "album_name", "track_name", "popularity", "duration_ms",
+    "explicit", "danceability", "energy", "liveness", "valence", "track_genre",
+]
+
+
 def clean_tracks(tracks: DataFrame, vocab: DataFrame, keep_row_ord: bool = False) -> DataFrame:
-    """Complete rows, one per track id and per title-artist pair, with labels."""
-    return clean_from_unique_ids(unique_track_ids(complete_tracks(tracks)), vocab, keep_row_ord)
+    """Complete rows, one per track id and per title-artist pair, with labels.
+
+    Survivors are decided by ``row_ord`` and ``popularity`` alone, so the
+    columns the result does not use are projected away first and never
+    shuffled.
+    """
+    needed = complete_tracks(tracks).select(*CLEAN_INPUTS)
+    return clean_from_unique_ids(unique_track_ids(needed), vocab, keep_row_ord)
 
 
 def distinct_complete_tracks(tracks: DataFrame) -> DataFrame:
