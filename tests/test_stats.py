@@ -141,3 +141,22 @@ def test_counted_moments_keep_a_null_group(spark):
         a = np.array(data)
         assert (got[g]["count"], got[g]["min"], got[g]["max"]) == (len(a), a.min(), a.max())
         assert (got[g]["mean"], got[g]["std"]) == pytest.approx((a.mean(), a.std(ddof=1)), rel=1e-12)
+
+
+@pytest.mark.parametrize("seed,buckets,sort_limit", [(1, 8, 50), (2, 2, 7), (3, 1024, 1), (4, 5, 300)])
+def test_range_narrowing_matches_numpy_on_wide_groups(spark, seed, buckets, sort_limit):
+    rng = np.random.default_rng(seed)
+    groups = {
+        "lognormal": list(rng.lognormal(0, 3, 1500)),
+        "repeats": list(rng.integers(0, 40, 1500).astype(float)),
+        "mixed": list(np.concatenate([rng.normal(0, 1, 800), [1e9, -1e9, 1e300], np.zeros(400)])),
+        "tiny": [0.5, 0.25],
+    }
+    probs = [0.0, 0.1, 1 / 3, 0.5, 0.9, 0.999, 1.0]
+    counts = S.value_counts(_long(spark, groups), ["g"])
+    got = S.exact_quantiles(counts, ["g"], probs, buckets=buckets, in_memory_limit=None,
+                            sort_limit=sort_limit).collect()
+    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in got}
+    for g, vals in groups.items():
+        want = np.quantile(np.array(vals, dtype=float), probs)
+        assert got[g] == pytest.approx(list(want), rel=1e-12, abs=1e-12), g
