@@ -211,12 +211,15 @@ def _wide_moments(df: DataFrame, columns: list[str], name: str) -> DataFrame:
     return df.agg(*aggs).select(stack.alias("s")).select("s.*")
 
 
-def counted_moments(counts: DataFrame, group: str, value: str = "value") -> DataFrame:
+def counted_moments(counts: DataFrame, group: str, value: str = "value",
+                    few_groups: bool = False) -> DataFrame:
     """``(group, count, mean, std, min, max)`` from ``(group, value, _n)`` triples.
 
     The deviation (n - 1 in the denominator) is a second pass over the
     triples around each group's mean: the two-pass form, at least as stable
     as a streaming update. Both passes read distinct values, not rows.
+    ``few_groups`` says the groups are a short fixed list (column names),
+    so their means are broadcast and the triples are never shuffled for it.
     """
     v, n = F.col(value), F.col("_n")
     # Joined on a one-field struct so that a null group keeps its row.
@@ -225,7 +228,8 @@ def counted_moments(counts: DataFrame, group: str, value: str = "value") -> Data
         F.sum(n).alias("count"), (F.sum(v * n) / F.sum(n)).alias("mean"),
         F.min(v).alias("min"), F.max(v).alias("max"),
     )
-    spread = keyed.join(sums.select("_gk", F.col("mean").alias("_mean")), "_gk").groupBy("_gk").agg(
+    means = sums.select("_gk", F.col("mean").alias("_mean"))
+    spread = keyed.join(F.broadcast(means) if few_groups else means, "_gk").groupBy("_gk").agg(
         F.sum(n * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_ss")
     )
     return sums.join(spread, "_gk").select(
@@ -241,7 +245,7 @@ def _counted_moments(counts: DataFrame, columns: list[str], name: str) -> DataFr
     positions = counts.sparkSession.createDataFrame(
         list(enumerate(columns)), f"position INT, {name} STRING"
     )
-    return positions.join(counted_moments(counts, name), name, "left").select(
+    return positions.join(counted_moments(counts, name, few_groups=True), name, "left").select(
         "position", name, F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean", "std", "min", "max",
     )
 
@@ -326,7 +330,8 @@ def kernel_density(long_df: DataFrame, points: int = 200, hist_bins: int = 50,
     spread give no rows.
     """
     counts = value_counts(long_df, [feature], value)
-    stats = counted_moments(counts, feature, value).select(
+    # Features are unpivoted column names: a short list, so its means are broadcast.
+    stats = counted_moments(counts, feature, value, few_groups=True).select(
         feature, F.col("count").alias("_n"), F.col("min").alias("_lo"), F.col("max").alias("_hi"),
         F.col("std").alias("_s"),
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
