@@ -300,7 +300,8 @@ def histogram(long_df: DataFrame, bins: int, feature: str = "feature", value: st
 
     guess = F.least(F.greatest(F.floor((F.col(value) - F.col("_lo")) / F.col("_w")), F.lit(0)),
                     F.lit(bins - 1))
-    placed = counts.join(edges, feature).withColumn("_g", guess)
+    # One row of edges per feature (an unpivoted column name): broadcast.
+    placed = counts.join(F.broadcast(edges), feature).withColumn("_g", guess)
     fixed = (
         F.when((F.col(value) < edge(F.col("_g"))) & (F.col("_g") > 0), F.col("_g") - 1)
         .when((F.col(value) >= edge(F.col("_g") + 1)) & (F.col("_g") < bins - 1), F.col("_g") + 1)
@@ -339,7 +340,7 @@ def kernel_density(long_df: DataFrame, points: int = 200, hist_bins: int = 50,
     step = (F.col("_hi") - F.col("_lo")) / (points - 1)
     grid = F.posexplode(F.sequence(F.lit(0), F.lit(points - 1)))
     contrib = (
-        counts.withColumnRenamed("_n", "_c").join(stats, feature)
+        counts.withColumnRenamed("_n", "_c").join(F.broadcast(stats), feature)
         .select(feature, value, "_c", "_lo", "_hi", "_h", step.alias("_step"), grid)
         .withColumn("x", F.col("_lo") + F.col("col") * F.col("_step"))
         .withColumn("z", (F.col("x") - F.col(value)) / F.col("_h"))
@@ -387,12 +388,14 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stats.select(F.inline(both))
 
 
-def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
+def box_stats(df: DataFrame, group: str, value: str, few_groups: bool = False) -> DataFrame:
     """Box-plot statistics of ``value`` per ``group``.
 
     ``(group, rows, q1, median, q3, iqr, whisker_low, whisker_high,
     outliers)``: quartiles interpolate linearly, whiskers are the furthest
     values within 1.5 IQR of the box, outliers the values beyond them.
+    ``few_groups`` says the groups are a short known list (a flag, the top
+    k values), so the quartiles are broadcast to the value counts.
     """
     counts = stored_counts(value_counts(df.select(group, F.col(value).cast("double").alias("value")), [group]))
     q = exact_quantiles(counts, [group], [0.25, 0.5, 0.75], stored=True).select(
@@ -402,8 +405,9 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     high_fence = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col("value")
     # Joined on a one-field struct so that a null group finds its quartiles.
+    quartiles = q.withColumn("_gk", F.struct(group)).drop(group)
     joined = counts.withColumn("_gk", F.struct(group)).join(
-        q.withColumn("_gk", F.struct(group)).drop(group), "_gk"
+        F.broadcast(quartiles) if few_groups else quartiles, "_gk"
     )
     return joined.groupBy(group, "q1", "median", "q3", "iqr").agg(
         F.sum("_n").cast("bigint").alias("rows"),

@@ -189,13 +189,14 @@ def correlation_matrix(tracks_view: DataFrame) -> DataFrame:
 
 
 def popularity_box_by_explicit(tracks_view: DataFrame) -> DataFrame:
-    return S.box_stats(tracks_view.where(F.col("explicit").isNotNull()), "explicit", "popularity")
+    return S.box_stats(tracks_view.where(F.col("explicit").isNotNull()), "explicit", "popularity",
+                       few_groups=True)
 
 
 def top_genre_danceability_box(tracks_view: DataFrame, k: int = 5) -> DataFrame:
     top = top_values(tracks_view, "track_genre", k)
     rows = tracks_view.join(top.select("track_genre"), "track_genre", "left_semi")
-    box = S.box_stats(rows, "track_genre", "danceability").drop("rows")
+    box = S.box_stats(rows, "track_genre", "danceability", few_groups=True).drop("rows")
     return top.join(box, "track_genre").select(
         "track_genre", "rank", "rows", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "outliers"
     )
