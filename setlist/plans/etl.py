@@ -67,16 +67,26 @@ def stage_row_counts(t: Tables, merged_with_flag: DataFrame | None = None) -> Da
         ("awards_credited", PA.credited_awards(awards, vocab)),
         ("awards_clean", PA.clean_awards(awards, vocab)),
         ("merged", merged_with_flag),
-        ("merged_matched", merged_with_flag.where(F.col(MATCHED))),
         ("artist_profiles", PC.fetch_artist_profiles(t.track_responses, t.artist_responses)),
     ]
     out = None
     for name, df in stages:
-        c = _count(df, name)
+        c = _merged_counts(df) if name == "merged" else _count(df, name)
         out = c if out is None else out.unionByName(c)
     return out
 
 
+def _merged_counts(merged_with_flag: DataFrame) -> DataFrame:
+    """``merged`` and ``merged_matched`` rows from one aggregate of the merged rows."""
+    totals = merged_with_flag.agg(
+        F.count(F.lit(1)).alias("m"), F.count_if(F.col(MATCHED)).alias("mm")
+    )
+    return totals.select(F.inline(F.array(
+        F.struct(F.lit("merged").alias("stage"), F.col("m").cast("bigint").alias("rows")),
+        F.struct(F.lit("merged_matched").alias("stage"), F.col("mm").cast("bigint").alias("rows")),
+    )))
+
+
 def _committed_attempt(spark: SparkSession, output_dir: str) -> str | None:
     try:
         rows = spark.read.schema("attempt STRING").json(f"{output_dir}/_commit").collect()
@@ -146,10 +156,7 @@ def run_catalog_etl(spark: SparkSession, tables_dir: str, output_dir: str,
     for name in ("awards_read", "awards_with_nominee", "awards_credited"):
         counted.append((name, F.lit(seen[name].get["rows"]).cast("bigint")))
     stages.append(_count(awards_clean, "awards_clean"))
-    stages.append(merged.agg(F.count(F.lit(1)).alias("m"), F.count_if(F.col(MATCHED)).alias("mm")).select(
-        F.inline(F.array(F.struct(F.lit("merged").alias("stage"), F.col("m").cast("bigint").alias("rows")),
-                         F.struct(F.lit("merged_matched").alias("stage"), F.col("mm").cast("bigint").alias("rows"))))
-    ))
+    stages.append(_merged_counts(merged))
     stages.append(_count(profiles, "artist_profiles"))
     audit = spark.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("stage"), v.alias("rows")) for n, v in counted
