@@ -466,7 +466,11 @@ def column_profile(df: DataFrame, table_name: str | None = None, distinct: bool
 
 
 def value_shares(df: DataFrame, column: str) -> DataFrame:
-    """``(value, rows, pct)`` per non-null value; pct of the non-null rows."""
+    """``(value, rows, pct)`` per non-null value; pct of the non-null rows.
+
+    The total is a window over the per-value counts, so one task sees one
+    row per distinct value: meant for flags and other bounded domains.
+    """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(
         F.count(F.lit(1)).alias("rows")
     )
