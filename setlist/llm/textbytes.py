@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 #: Word separators: the space and the controls from tab to carriage return.
 SEPARATORS = b" \t\n\x0b\x0c\r"
 _MULTIPLIER = 0x9E3779B97F4A7C15
