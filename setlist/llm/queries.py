@@ -6,18 +6,27 @@ folder and returns a row for each row that the operation is about.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setlist.llm.decontamination import find_leaks
+from setlist.llm.html_text import extract_main_text
 from setlist.llm.language_id import identify_languages, train_language_model
 from setlist.llm.line_quality import score_quality, train_line_field
 from setlist.llm.line_rules import apply_line_rules
 from setlist.llm.near_duplicates import near_duplicate_groups
+from setlist.llm.repeated_passages import remove_repeated_passages
 from setlist.llm.sharding import assign_shards
+from setlist.llm.word_bpe import encode_and_decode
 
 #: Labelled documents of each label that quality is learned from.
 QUALITY_SAMPLE = 1500
 
+#: The vocabulary file in the folder that ``TOKENIZER_DIR`` names.
+VOCABULARY = "word_bpe_49k.json"
+
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
@@ -66,3 +75,39 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight shards of near equal bytes over all documents."""
     return assign_shards(read(spark, tables_dir, "documents"), 8).withColumns(
         {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and its common share."""
+    found = find_leaks(read(spark, tables_dir, "documents").select("doc_id", "text"), read(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.share")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_digests(encode_and_decode(docs, default_vocabulary()))
+
+
+def default_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+def token_digests(encoded: DataFrame) -> DataFrame:
+    return encoded.select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read(spark, tables_dir, "pages"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeated_passages(docs).select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))

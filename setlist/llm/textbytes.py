@@ -1,7 +1,7 @@
 """Vectorised views of text columns: whole texts as bytes, words and hashes.
 
 Tasks receive Arrow batches of texts. ``slices`` cuts a batch into runs of
-rows of a few megabytes, so that the NumPy temporaries of a task stay small
+rows of a few dozen kilobytes, so that the NumPy temporaries of a task stay small
 whatever the batch holds; a text is never cut.
 """
 
@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 16
 #: Word separators: the space and the controls from tab to carriage return.
 SEPARATORS = b" \t\n\x0b\x0c\r"
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -86,16 +86,18 @@ class RangeHash:
 
 
 _IS_SEPARATOR = np.isin(np.arange(256), np.frombuffer(SEPARATORS, np.uint8))
+#: For words without punctuation: all ASCII characters but letters and digits.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _IS_SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words of a run of rows, and each row's first word.
 
-    Words are maximal runs of bytes that aren't separators, and end with their
-    row. The last array has one more entry than there are rows.
+    Words are maximal runs of bytes without a flag in ``separators``, and end with
+    their row. The last array has one more entry than there are rows.
     """
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_IS_SEPARATOR[data]
+    inside[1:-1] = ~separators[data]
     step = np.diff(inside)
     first, last = step[:-1] == 1, step[1:] == -1
     edges = offsets[1:-1]
