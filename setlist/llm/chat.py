@@ -80,13 +80,13 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
                                        _tokens(p).alias("tokens"))).alias("attachments"))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))
     rows = F.struct(
-        "turn", "role", F.concat(head, "body", F.lit(END)).alias("piece"),
+        "turn", "role", F.concat(head, "body").alias("piece"),
         F.length(head).alias("skip"),
         F.when(F.col("role") == trained_role, F.length("body")).otherwise(0).alias("take"), "attachments")
     chats = flat.select("conv_id", rows.alias("row")).groupBy("conv_id").agg(
         F.sort_array(F.collect_list("row")).alias("rows"))
     return chats.select(
-        "conv_id", F.array_join(F.col("rows.piece"), "").alias("formatted"),
+        "conv_id", F.concat(F.array_join(F.col("rows.piece"), END), F.lit(END)).alias("formatted"),
         F.transform("rows", lambda r: F.struct(r["skip"].alias("skip"), r["take"].alias("take"))).alias("mask"),
         F.flatten("rows.attachments").alias("attachments"))
 

@@ -24,14 +24,16 @@ from setlist.llm.textbytes import slices
 WINDOW = 256
 WIDTHS, FILTERS = (2, 3, 4), 8
 UNDETERMINED = "und"
-_BATCH = 128
+_BATCH = 32
+#: Which places under each filter count.
+_UNDER = np.arange(max(WIDTHS))[:, None] < np.repeat(WIDTHS, FILTERS)
 
 
 @dataclass
 class LanguageModel:
     """Filter responses by byte, and the softmax layer; ``languages`` are its classes.
 
-    ``responses[byte]`` holds what a byte adds to each filter at each place
+    ``responses[k, byte]`` is what a byte adds to each filter at place ``k``
     under it, so that a filter's response is a sum of lookups.
     """
 
@@ -40,23 +42,17 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    def _pool(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response in each window, and where it starts."""
-        looked_up = self.responses[windows]
-        best, at, place = [], [], 0
-        for width in WIDTHS:
-            reach = windows.shape[1] - width + 1
-            total = sum(looked_up[:, k:k + reach, (place + k) * FILTERS:(place + k + 1) * FILTERS] for k in range(width))
-            at.append(total.argmax(axis=1) if self.training else None)
-            best.append(total.max(axis=1))
-            place += width
-        return np.concatenate(best, axis=1), at
-
-    training = False
+    def respond(self, windows: np.ndarray) -> np.ndarray:
+        """All filters' responses at each place of each window."""
+        reach = windows.shape[1] - len(self.responses) + 1
+        total = self.responses[0].take(windows[:, :reach], axis=0)
+        for k in range(1, len(self.responses)):
+            total += self.responses[k].take(windows[:, k:k + reach], axis=0)
+        return total
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        parts = [self._pool(windows[k:k + _BATCH])[0] for k in range(0, len(windows), _BATCH)]
-        return _softmax(np.tanh(np.concatenate(parts)) @ self.weights + self.bias)
+        best = [self.respond(windows[k:k + _BATCH]).max(axis=1) for k in range(0, len(windows), _BATCH)]
+        return _softmax(np.tanh(np.concatenate(best)) @ self.weights + self.bias)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -86,7 +82,7 @@ def train_language_model(labelled: DataFrame, max_documents: int = 2000, epochs:
     sample = sampled_texts(labelled, "lang", max_documents)
     languages = sorted(sample["label"].unique())
     random = np.random.default_rng(seed)
-    model = LanguageModel(languages, random.normal(0, 0.1, (256, sum(WIDTHS) * FILTERS)).astype(np.float32),
+    model = LanguageModel(languages, (random.normal(0, 0.1, (max(WIDTHS), 256, len(WIDTHS) * FILTERS)) * _UNDER[:, None]).astype(np.float32),
                           random.normal(0, 0.1, (len(WIDTHS) * FILTERS, len(languages))).astype(np.float32),
                           np.zeros(len(languages), np.float32))
     if not languages:
@@ -106,28 +102,24 @@ def _fit(model: LanguageModel, windows, labels, epochs: int, random) -> Language
     weight = (len(labels) / len(model.languages) / np.bincount(labels, minlength=len(model.languages)))[labels]
     parameters = [model.responses, model.weights, model.bias]
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in parameters]
-    model.training, step = True, 0
+    step, filters = 0, np.arange(len(WIDTHS) * FILTERS)
     for _ in range(epochs):
-        for chosen in np.array_split(random.permutation(len(labels)), max(1, len(labels) // _BATCH)):
+        for chosen in np.array_split(random.permutation(len(labels)), max(1, len(labels) // 128)):
             batch, step = windows[chosen], step + 1
-            pooled, at = model._pool(batch)
-            hidden = np.tanh(pooled)
+            total = model.respond(batch)
+            at = total.argmax(axis=1)
+            hidden = np.tanh(np.take_along_axis(total, at[:, None], axis=1)[:, 0])
             error = _softmax(hidden @ model.weights + model.bias)
             error[np.arange(len(chosen)), labels[chosen]] -= 1
             error *= weight[chosen, None] / len(chosen)
             back = (error @ model.weights.T) * (1 - hidden ** 2)
-            responses, place = np.zeros_like(model.responses), 0
-            for n, width in enumerate(WIDTHS):
-                for k in range(width):
-                    seen = batch[np.arange(len(batch))[:, None], at[n] + k]
-                    columns = (place + k) * FILTERS + np.arange(FILTERS)
-                    np.add.at(responses, (seen, columns), back[:, n * FILTERS:(n + 1) * FILTERS])
-                place += width
+            responses = np.zeros_like(model.responses)
+            for k, under in enumerate(_UNDER):
+                np.add.at(responses[k], (np.take_along_axis(batch, at + k, axis=1), filters), back * under)
             for p, (mean, square), slope in zip(parameters, moments, (responses, hidden.T @ error, error.sum(axis=0))):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope ** 2 - square)
                 p -= 0.01 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    model.training = False
     return model
 
 

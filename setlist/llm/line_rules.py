@@ -61,7 +61,7 @@ def _lines(data, offsets, starts, hashes) -> tuple[np.ndarray, ...]:
     breaks = np.flatnonzero(data == 10)
     begins = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
     begins = begins[begins < len(data)]
-    ends = np.append(begins[1:], len(data))
+    ends = np.append(begins[1:], len(data))[:len(begins)]
     rows = np.searchsorted(offsets, begins, "right") - 1
     exact = RangeHash(data)(begins, ends - (data[ends - 1] == 10))
     first = np.searchsorted(starts, np.append(begins, len(data)))

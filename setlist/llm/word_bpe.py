@@ -9,6 +9,7 @@ are merged by the same exact rules where they occur.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 import uuid
 from collections import Counter
@@ -30,6 +31,8 @@ from setlist.session import new_run_dir
 LEXICON_WORDS = 60_000
 #: Merged words that a task remembers before it starts afresh.
 _REMEMBERED = 400_000
+#: Words never cross white space, so each stretch without any is handled once.
+_STRETCHES = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
@@ -89,20 +92,23 @@ def _rules(name: str) -> WordBpe:
 
 
 class _Encoder:
-    """Packed ids of words: from the lexicon, or merged and remembered."""
+    """Packed ids of stretches of text: from the lexicon, or merged and remembered."""
 
     def __init__(self, rules: WordBpe, lexicon: Lexicon):
         self._rules, self._lexicon, self._known = rules, lexicon, {}
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
-        words = [self._rules.words(text or "") for text in texts]
+        found = [_STRETCHES.findall(text or "") for text in texts]
         if len(self._known) > _REMEMBERED:
             self._known = {}
-        fresh = [w for w in set().union(*words) if w not in self._known]
-        for word, ids in zip(fresh, self._lexicon.look_up([w.encode() for w in fresh])):
-            self._known[word] = np.asarray(self._rules.merge(word) if ids is None else ids, "<u4").tobytes()
-        for found in words:
-            yield b"".join(map(self._known.__getitem__, found))
+        fresh = {stretch: self._rules.words(stretch) for stretch in set().union(*found) if stretch not in self._known}
+        words = list(set().union(*fresh.values()))
+        packed = {word: np.asarray(self._rules.merge(word) if ids is None else ids, "<u4").tobytes()
+                  for word, ids in zip(words, self._lexicon.look_up([w.encode() for w in words]))}
+        for stretch, parts in fresh.items():
+            self._known[stretch] = b"".join(map(packed.__getitem__, parts))
+        for stretches in found:
+            yield b"".join(map(self._known.__getitem__, stretches))
 
 
 @lru_cache(maxsize=1)
@@ -124,15 +130,23 @@ def _share(docs: DataFrame, content: bytes, folder: str, label: str) -> str:
 
 def _frequent_words(docs: DataFrame, rules: str, limit: int) -> list[str]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
+        stretches: Counter[str] = Counter()
+
+        def by_word() -> pa.RecordBatch:
+            words: Counter[str] = Counter()
+            for stretch, n in stretches.items():
+                for word in _rules(rules).words(stretch):
+                    words[word] += n
+            stretches.clear()
+            return pa.RecordBatch.from_pydict({"word": [*words], "n": [*words.values()]})
+
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(_rules(rules).words(text.as_py() or ""))
-            if len(counts) > _REMEMBERED:
-                yield pa.RecordBatch.from_pydict({"word": [*counts], "n": [*counts.values()]})
-                counts = Counter()
-        if counts:
-            yield pa.RecordBatch.from_pydict({"word": [*counts], "n": [*counts.values()]})
+            for text in batch.column(0).to_pylist():
+                stretches.update(_STRETCHES.findall(text or ""))
+            if len(stretches) > _REMEMBERED:
+                yield by_word()
+        if stretches:
+            yield by_word()
 
     counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [row.word for row in counted.orderBy(F.desc("n"), "word").limit(limit).collect()]
