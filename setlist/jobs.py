@@ -32,9 +32,9 @@ def _awards_view(spark, tables_dir) -> DataFrame:
     return PA.prepare_awards_for_analysis(_t(spark, tables_dir).awards)
 
 
-def merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merged(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     t = _t(spark, tables_dir)
-    return PC.merged_from_inputs(t.tracks, t.awards, t.vocab, t.track_responses, t.artist_responses)
+    return PC.merged_from_inputs(t.tracks, t.awards, t.vocab, t.track_responses, t.artist_responses, **options)
 
 
 # ---------------------------------------------------------------- cleaning and merging
@@ -312,7 +312,7 @@ def export_catalog_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     from setlist.session import new_run_dir
     from setlist.sources.csv import read_csv, write_csv
     out = out_dir or new_run_dir(spark, "csv")
-    write_csv(merged(spark, tables_dir), out)
+    write_csv(merged(spark, tables_dir), out, quote_all=True)
     return read_csv(spark, out, MERGED)
 
 
@@ -347,8 +347,8 @@ def unresolved_award_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def follower_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of merged records per genre category whose primary artist has followers."""
-    return R.follower_coverage(merged(spark, tables_dir))
+    """Share of merged records per genre category whose primary artist has followers, of all answered artists."""
+    return R.follower_coverage(merged(spark, tables_dir, artist_limit=None))
 
 
 def category_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,4 +363,4 @@ def top_individual_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def popularity_by_award_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracks, mean popularity and features of clean tracks by award outcome."""
-    return R.popularity_by_award_outcome(merged(spark, tables_dir))
+    return R.popularity_by_award_outcome(merged(spark, tables_dir, matched_flag="matched"))

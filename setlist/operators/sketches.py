@@ -27,8 +27,7 @@ def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
         return counts
     ordered = counts.sort_values(ascending=False, kind="mergesort")
     cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
+    return ordered.iloc[:capacity] - cut  # zeros stay, so that even values of equal frequency leave some
 
 
 def _summaries(column: str, capacity: int):

@@ -40,11 +40,11 @@ def merge_catalog(tracks_clean: DataFrame, awards_clean: DataFrame, profiles: Da
 
 def merged_from_inputs(tracks: DataFrame, awards: DataFrame, vocab: DataFrame,
                        track_responses: DataFrame, artist_responses: DataFrame,
-                       matched_flag: str | None = None) -> DataFrame:
+                       matched_flag: str | None = None, artist_limit: int | None = ARTIST_LIMIT) -> DataFrame:
     return merge_catalog(
         clean_tracks(tracks, vocab, keep_row_ord=True),
         clean_awards(awards, vocab, keep_row_ord=True),
-        fetch_artist_profiles(track_responses, artist_responses),
+        fetch_artist_profiles(track_responses, artist_responses, artist_limit),
         matched_flag=matched_flag,
     )
 

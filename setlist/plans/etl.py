@@ -139,7 +139,7 @@ def run_catalog_etl(spark: SparkSession, tables_dir: str, output_dir: str,
     rows = merged.drop(MATCHED)
 
     load_table_once(rows, table)
-    write_csv(rows, f"{attempt}/export_csv")
+    write_csv(rows, f"{attempt}/export_csv", quote_all=True)
     lookup_error_rows(t.track_responses, t.artist_responses).write.parquet(f"{attempt}/lookup_errors")
 
     counted = [

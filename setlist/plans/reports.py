@@ -264,13 +264,15 @@ def category_win_rates(awards_view: DataFrame) -> DataFrame:
 def individual_artists(tracks_view: DataFrame) -> DataFrame:
     """One row per track row and artist named in its credit (split at ';', stripped)."""
     from setlist.functions.text import strip_ws
-    names = tracks_view.select(F.explode(F.split(F.col("artists"), ";")).alias("artist"))
-    return names.select(strip_ws("artist").alias("artist")).where(F.col("artist") != "")
+    names = F.array_distinct(F.transform(F.split("artists", ";"), strip_ws))
+    return tracks_view.select(F.explode(names).alias("artist")).where(F.col("artist") != "")
 
 
 def popularity_by_award_outcome(merged: DataFrame) -> DataFrame:
     """Per award outcome of a clean track: tracks, mean popularity and features.
 
+    ``merged`` has the flag ``matched``: the row's title has an award.
+
     A track is ``won`` when one of its merged rows holds a winning
     nomination, ``nominated`` when its title matched an award but none won,
     ``unmatched`` otherwise. Track attributes repeat on every merged row of
@@ -279,7 +281,7 @@ def popularity_by_award_outcome(merged: DataFrame) -> DataFrame:
     """
     per_track = merged.groupBy("track_id").agg(
         F.max(F.col("is_nominated").cast("int")).alias("_won"),
-        F.max((F.col("category") != NOT_APPLICABLE).cast("int")).alias("_matched"),
+        F.max(F.col("matched").cast("int")).alias("_matched"),
         *[F.max(c).alias(c) for c in ("popularity", "danceability", "energy", "popularity_tier")],
     )
     outcome = (

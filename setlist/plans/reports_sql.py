@@ -227,7 +227,7 @@ FROM awards a JOIN ({RESOLVE_AWARD_ARTIST_SQL}) r ON a.row_ord = r.row_ord WHERE
 FOLLOWER_COVERAGE_SQL = f"""
 SELECT genre_category, count(*)::BIGINT AS records, count(*) FILTER (WHERE followers > 0)::BIGINT AS with_followers,
   100.0::DOUBLE * count(*) FILTER (WHERE followers > 0) / count(*) AS pct_with_followers
-FROM ({MERGE_CATALOG_SQL}) GROUP BY genre_category
+FROM ({MERGE_CATALOG_SQL.replace("ORDER BY artist_id LIMIT 100", "")}) GROUP BY genre_category
 """
 
 CATEGORY_WIN_RATES_SQL = f"""
@@ -237,15 +237,17 @@ FROM ({AWARDS_VIEW_SQL}) WHERE category IS NOT NULL GROUP BY category
 """
 
 TOP_INDIVIDUAL_ARTISTS_SQL = top_sql(
-    f"SELECT {strip_sql('x')} AS artist FROM (SELECT unnest(string_split(artists, ';')) AS x FROM ({TRACKS_VIEW_SQL}))",
+    f"SELECT unnest(list_distinct(list_transform(string_split(artists, ';'), lambda x: {strip_sql('x')}))) AS artist "
+    f"FROM ({TRACKS_VIEW_SQL})",
     "artist", 10, "artist <> ''")
 
 POPULARITY_BY_AWARD_OUTCOME_SQL = f"""
 WITH t AS (
-  SELECT track_id, max(is_nominated::INT) AS won, max((category <> 'No Aplicable')::INT) AS matched,
+  SELECT track_id, max(is_nominated::INT) AS won, max(matched::INT) AS matched,
     max(popularity) AS popularity, max(danceability) AS danceability, max(energy) AS energy,
     max(popularity_tier) AS popularity_tier
-  FROM ({MERGE_CATALOG_SQL}) GROUP BY track_id
+  FROM ({MERGE_CATALOG_SQL.replace("SELECT (row_number()", "SELECT j.award_ord IS NOT NULL AS matched, (row_number()")})
+  GROUP BY track_id
 )
 SELECT CASE WHEN won = 1 THEN 'won' WHEN matched = 1 THEN 'nominated' ELSE 'unmatched' END AS outcome,
   count(*)::BIGINT AS tracks, avg(popularity)::DOUBLE AS mean_popularity,

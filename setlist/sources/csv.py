@@ -21,14 +21,17 @@ _COMMON = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpa
            "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", quote_all: bool = False) -> None:
     """Write part files with a header; text is quoted when needed, never trimmed.
 
     Nulls are empty fields and empty strings are ``""``; booleans are
-    ``true``/``false`` and floats keep full round-trip precision.
+    ``true``/``false`` and floats keep full round-trip precision. With
+    ``quote_all`` every field is quoted, also text that only has spaces around
+    it; use it for rows without nulls, which would be ``""`` as well.
     """
     writer = df.write.mode(mode)
-    for k, v in {**_COMMON, "nullValue": "", "emptyValue": '""'}.items():
+    for k, v in {**_COMMON, "nullValue": "", "quoteAll": str(quote_all).lower(),
+                 "emptyValue": "" if quote_all else '""'}.items():
         writer = writer.option(k, v)
     writer.csv(path)
 

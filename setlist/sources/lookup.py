@@ -62,9 +62,10 @@ def _caller(fetch: Fetch, max_retries: int, default_wait: float, error_wait: flo
                     rows.append((int(batch_no), ids, attempt, status, retry_after, fetched, body, error))
                     if status == 200:
                         break
-                    if attempt < max_retries:
-                        wait = (retry_after if retry_after is not None else default_wait) if status == 429 else error_wait
-                        sleep(float(wait))
+                    if status == 429:  # the next call waits as well, be it a retry or another batch
+                        sleep(float(retry_after if retry_after is not None else default_wait))
+                    elif attempt < max_retries:
+                        sleep(float(error_wait))
             yield pd.DataFrame(rows, columns=[f.name for f in ANSWERS.fields])
 
     return call_all

@@ -14,11 +14,16 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the table's declared schema.
 
-    Declaring the schema skips inference and makes a missing or retyped
-    column an error; Parquet still prunes columns and pushes filters down.
+    A missing or retyped column is an error: Spark would fill it with nulls.
+    Parquet still prunes columns and pushes filters down.
     """
-    schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    schema, path = TABLE_SCHEMAS[name], table_path(folder, name)
+    stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
+    wrong = [f"{f.name} is {stored.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+             for f in schema if stored.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{path}: {'; '.join(wrong)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 class Tables:

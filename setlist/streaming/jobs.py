@@ -102,7 +102,7 @@ def read_artist_profiles(spark: SparkSession, sink: str) -> DataFrame:
 def _calls(responses: DataFrame, source: str) -> DataFrame:
     return responses.select(
         F.lit(source).alias("source"), "request_id", "status",
-        F.date_trunc("hour", "fetched_at").alias("hour"),
+        F.timestamp_seconds(F.floor(F.unix_timestamp("fetched_at") / 3600) * 3600).alias("hour"),
     )
 
 

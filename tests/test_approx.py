@@ -47,3 +47,8 @@ def test_approx_jobs_within_bounds(spark, sf001):
             target = q * (len(vals) - 1)
             ranks = [i for i, v in enumerate(vals) if v == r[name]]
             assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * len(vals)
+
+
+def test_values_of_equal_frequency_leave_k_rows(spark):
+    df = spark.range(20_000).selectExpr("concat('v', id) AS v").coalesce(1)
+    assert frequent_values(df, "v", 10).count() == 10

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from setlist.plans.etl import run_catalog_etl
 from setlist.schemas import AWARDS, TRACKS
 from setlist.sources.catalog import column_sql_types, load_table_once, replace_table
+from setlist.sources.tables import read_table
 from setlist.sources.csv import read_csv, read_csv_with_null_tokens, write_csv
 from setlist.sources.json import read_json_records, write_json_records
 
@@ -108,3 +109,19 @@ def test_daily_job_rerun_leaves_one_output(spark, sf001):
     audit = {r.stage: r.rows for r in read_stage_row_counts(spark, out).collect()}
     assert audit == {r.stage: r.rows for r in stage_row_counts(spark, sf001).collect()}
     assert audit["merged"] == len(rows) and len(audit) == 13
+
+
+def test_quoting_all_keeps_padding_and_empty_text(spark, tmp_path):
+    df = spark.createDataFrame([(1, "  padded "), (2, "")], "n long, s string").coalesce(1)
+    write_csv(df, str(tmp_path / "out"), quote_all=True)
+    lines = [line for f in (tmp_path / "out").glob("part-*.csv") for line in f.read_text().splitlines()]
+    assert lines[1:] == ['"1","  padded "', '"2",""']
+    assert [r.s for r in read_csv(spark, str(tmp_path / "out"), df.schema).orderBy("n").collect()] == ["  padded ", ""]
+
+
+@pytest.mark.parametrize("table", ["tracks", "awards", "vocab", "track_responses", "artist_responses"])
+def test_a_missing_column_is_an_error(spark, sf0001, tmp_path, table):
+    whole = spark.read.parquet(f"{sf0001}/{table}.parquet")
+    whole.drop(whole.columns[-1]).write.parquet(str(tmp_path / f"{table}.parquet"))
+    with pytest.raises(ValueError, match=whole.columns[-1]):
+        read_table(spark, str(tmp_path), table)

@@ -3,10 +3,11 @@
 import json
 import sys
 
+import pandas as pd
 from pyspark import cloudpickle
 
 from setlist.operators.enrich import key_batches
-from setlist.sources.lookup import batched_lookup, id_batches
+from setlist.sources.lookup import _caller, batched_lookup, id_batches
 
 # Workers cannot import the test module, so its functions travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,3 +37,11 @@ def test_every_batch_is_called_and_failures_stay_visible(spark):
     assert by_batch[2][0].status is None and "ConnectionError" in by_batch[2][0].error
     assert by_batch[3][0].status == 200 and by_batch[3][0].requested_ids == ["id100"]
     assert sorted(r.requested_ids[0] for r in rows if r.attempt == 0) == ["id000", "id050", "id100"]
+
+
+def test_a_rate_limited_batch_delays_the_next_one_without_retries():
+    waits = []
+    batches = pd.DataFrame({"batch_no": [1, 2, 3], "requested_ids": [["a"], ["b"], ["c"]]})
+    answers = iter([(429, 7, ""), (429, None, ""), (200, None, "{}")])
+    call = _caller(lambda ids: next(answers), 0, 5.0, 1.0, waits.append)
+    assert [len(x) for x in call(iter([batches]))] == [3] and waits == [7.0, 5.0]
