@@ -41,9 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = (links.where("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
     while True:
-        heads = edges.groupBy("a").agg(F.count("*").alias("n"))
-        tails = edges.select(F.col("b").alias("a")).distinct()
-        if heads.where("n > 1").isEmpty() and tails.join(heads, "a", "left_semi").isEmpty():
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+            edges.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+        if not ends.agg(F.max((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0)))).first()[0]:
             break
         edges = _star(_star(edges, large=True), large=False).checkpoint()
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
