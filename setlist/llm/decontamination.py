@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -39,9 +40,9 @@ _SEED = 17
 
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, word hashes and each row's first word, for runs of rows."""
-    for row, data, offsets in slices(texts):
+    for row, data, offsets in slices(pc.utf8_lower(texts)):
         starts, ends, first = words(data, offsets, NOT_ALPHANUMERIC)
-        yield row, RangeHash(data, fold_case=True)(starts, ends), first
+        yield row, RangeHash(data)(starts, ends), first
 
 
 def _terms(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
