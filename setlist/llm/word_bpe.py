@@ -31,6 +31,8 @@ from setlist.session import new_run_dir
 LEXICON_WORDS = 60_000
 #: Merged words that a task remembers before it starts afresh.
 _REMEMBERED = 400_000
+#: Rank of pairs that don't merge.
+_NEVER = np.iinfo(np.int64).max
 #: Words never cross white space, so each stretch without any is handled once.
 _STRETCHES = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -49,13 +51,20 @@ class WordBpe:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         model = parsed["model"]
-        self._ids, self._end = model["vocab"], model["end_of_word_suffix"]
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self._letters = _byte_letters()
+        ids, end = model["vocab"], model["end_of_word_suffix"]
+        letters = _byte_letters()
+        names = dict.fromkeys([*letters, *(letter + end for letter in letters)])
+        ranks = {tuple(m.split(" ") if isinstance(m, str) else m): rank for rank, m in enumerate(model["merges"])}
+        for left, right in ranks:
+            names.update(dict.fromkeys((left, right, left + right)))
+        number = {name: k for k, name in enumerate(names)}
+        pairs = sorted((number[a] << 32 | number[b], rank, number[a + b]) for (a, b), rank in ranks.items())
+        # The last entry is beyond all pairs, and stands for pairs that don't merge.
+        self._pairs, self._ranks, self._merged = np.array([*pairs, (_NEVER, _NEVER, 0)]).T.copy()
+        self._id_of = np.array([ids.get(name, -1) for name in names])
         self._control = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self._split = regex.compile("(" + "|".join(map(regex.escape, self._control)) + ")") if self._control else None
-        self.tokens = {number: token for token, number in (*self._ids.items(), *self._control.items())}
+        self.tokens = {number: token for token, number in (*ids.items(), *self._control.items())}
 
     def words(self, text: str) -> list[str]:
         """The words to merge, lower-cased; control tokens stay whole, as they are."""
@@ -67,18 +76,47 @@ class WordBpe:
                 found += _WORDS.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
         return found
 
-    def merge(self, word: str) -> list[int]:
-        """The ids of one word: the pair of the least rank merges first, the left one of equals."""
-        if word in self._control:
-            return [self._control[word]]
-        parts = [self._letters[b] for b in word.encode()]
-        parts[-1] += self._end
-        while len(parts) > 1:
-            rank, at = min((self._ranks.get(pair, len(self._ranks)), k) for k, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self._ranks):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self._ids[p] for p in parts if p in self._ids]
+    def _pair_at(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where the pairs that begin at ``at`` stand in the table of merges."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        wanted = symbols[at] << 32 | symbols[after]
+        found = np.searchsorted(self._pairs, wanted)
+        return np.where((self._pairs[found] == wanted) & (owner[at] == owner[after]) & (at < after), found, len(self._pairs) - 1)
+
+    def merge(self, words: list[str]) -> list[np.ndarray]:
+        """The ids of each word: the pair of the least rank merges first, the left one of equals.
+
+        All words advance together, by one merge at a time, until none has a pair left.
+        """
+        if not words:
+            return []
+        encoded = [word.encode() for word in words]
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        symbols = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int64)
+        symbols[np.cumsum(lengths) - 1] += 256
+        owner = np.repeat(np.arange(len(words)), lengths)
+        pair = self._pair_at(symbols, owner, np.arange(len(symbols)))
+        done = []
+        while len(symbols):
+            rank, starts = self._ranks[pair], np.flatnonzero(np.diff(owner, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(owner)))
+            kept = least < _NEVER
+            done.append((owner[~kept], self._id_of[symbols[~kept]]))
+            at = np.flatnonzero(kept & (rank == least))
+            at = at[np.diff(owner[at], prepend=-1) > 0]
+            symbols[at] = self._merged[pair[at]]
+            kept[at + 1] = False
+            at = np.cumsum(kept)[at] - 1
+            symbols, owner, pair = symbols[kept], owner[kept], pair[kept]
+            for changed in (at[at > 0] - 1, at):
+                pair[changed] = self._pair_at(symbols, owner, changed)
+        owner, ids = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        order = order[ids[order] >= 0]
+        edges = np.searchsorted(owner[order], np.arange(len(words) + 1))
+        ids = ids[order]
+        return [np.array([self._control[word]]) if word in self._control else ids[a:b]
+                for word, a, b in zip(words, edges, edges[1:])]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens of ``ids`` with a space between them."""
@@ -103,8 +141,10 @@ class _Encoder:
             self._known = {}
         fresh = {stretch: self._rules.words(stretch) for stretch in set().union(*found) if stretch not in self._known}
         words = list(set().union(*fresh.values()))
-        packed = {word: np.asarray(self._rules.merge(word) if ids is None else ids, "<u4").tobytes()
-                  for word, ids in zip(words, self._lexicon.look_up([w.encode() for w in words]))}
+        ids = dict(zip(words, self._lexicon.look_up([w.encode() for w in words])))
+        unseen = [word for word in words if ids[word] is None]
+        ids.update(zip(unseen, self._rules.merge(unseen)))
+        packed = {word: own.astype("<u4").tobytes() for word, own in ids.items()}
         for stretch, parts in fresh.items():
             self._known[stretch] = b"".join(map(packed.__getitem__, parts))
         for stretches in found:
@@ -166,8 +206,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     with open(vocabulary, "rb") as file:
         definition = file.read()
     rules = _share(docs, definition, folder, "vocabulary")
-    merged = WordBpe(definition.decode())
-    frequent = {word.encode(): merged.merge(word) for word in _frequent_words(docs, rules, LEXICON_WORDS)}
+    words = _frequent_words(docs, rules, LEXICON_WORDS)
+    frequent = dict(zip((word.encode() for word in words), WordBpe(definition.decode()).merge(words)))
     lexicon = _share(docs, compile_lexicon(frequent), folder, "lexicon")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,7 +57,7 @@ class Lexicon:
     """A compiled transducer, read from its memory-mapped file."""
 
     def __init__(self, path: str):
-        data = np.memmap(path, np.int64, "r")
+        data = np.asarray(np.memmap(path, np.int64, "r"))
         self._first, edges = int(data[0]), np.cumsum([7, *data[1:7]])
         self._keys, self._targets, self._skipped, self._final, self._starts, self._ids = (
             data[a:b] for a, b in zip(edges, edges[1:]))
