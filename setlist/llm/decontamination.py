@@ -58,6 +58,24 @@ def _halves(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[rows] + HALF * (np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)), rows
 
 
+def _sums(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """Sum ``rows`` of ``table`` by their ascending ``groups``, in runs of up to ``HALF`` rows side by side."""
+    out = np.zeros((count, table.shape[1]), table.dtype)
+    while True:
+        starts = np.flatnonzero(np.diff(groups, prepend=-1))
+        place = np.arange(len(groups)) - np.repeat(starts, np.diff(starts, append=len(groups)))
+        runs = np.flatnonzero(place % HALF == 0)
+        lengths, total = np.diff(runs, append=len(groups)), table[rows[runs]]
+        for k in range(1, HALF):
+            longer = np.flatnonzero(lengths > k)
+            total[longer] += table[rows[runs[longer] + k]]
+        groups = groups[runs]
+        if len(runs) == len(starts):
+            out[groups] = total
+            return out
+        table, rows = total, np.arange(len(total))
+
+
 @dataclass
 class BenchmarkIndex:
     """Benchmark items in latent space, and what their checks need."""
@@ -82,14 +100,10 @@ def _corpus_products(docs: DataFrame, vocabulary: np.ndarray, start: np.ndarray)
                 passage = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(terms)))
                 known = terms < len(vocabulary)
                 terms, passage = terms[known], passage[known]
-                sums = np.zeros((len(begins), start.shape[1]), np.float32)
-                edges = np.flatnonzero(np.diff(passage, prepend=-1))
-                if len(edges):
-                    sums[passage[edges]] = np.add.reduceat(start[terms], edges)
+                sums = _sums(start, terms, passage, len(begins))
                 order = np.argsort(terms, kind="stable")
-                edges = np.flatnonzero(np.diff(terms[order], prepend=-1))
-                if len(edges):
-                    product[terms[order][edges]] += np.add.reduceat(sums[passage[order]], edges)
+                used, place = np.unique(terms[order], return_inverse=True)
+                product[used] += _sums(sums, passage[order], place, len(used))
                 once = np.unique(terms * len(begins) + passage) // len(begins)
                 seen += np.bincount(once, minlength=len(seen))
                 passages += len(begins)
@@ -176,7 +190,10 @@ def _search(index: BenchmarkIndex, hashes: np.ndarray, first: np.ndarray) -> dic
     begins, rows = _halves(first)
     if not len(begins):
         return {}
-    halves = np.add.reduceat(index.projection[_terms(index.vocabulary, hashes)], begins)
+    terms = _terms(index.vocabulary, hashes)
+    known = terms < len(index.vocabulary)
+    half = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(terms)))
+    halves = _sums(index.projection, terms[known], half[known], len(begins))
     passages = halves.copy()
     joined = np.flatnonzero(rows[1:] == rows[:-1])
     passages[joined] += halves[joined + 1]
