@@ -294,10 +294,11 @@ def top_artists_by_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- audit, exports and loads
 
-def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows left after each cleaning, deduplication and join step."""
+def stage_row_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rows left after each cleaning, deduplication and join step: the daily job's audit table."""
     from setlist.plans.etl import stage_row_counts as counts
-    return counts(_t(spark, tables_dir))
+    from setlist.session import shared_dir
+    return counts(spark, tables_dir, output_dir or f"{shared_dir(spark)}/catalog")
 
 
 def catalog_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,8 +331,8 @@ def catalog_etl(spark: SparkSession, tables_dir: str, output_dir: str | None = N
                 table: str = "merged_data") -> DataFrame:
     """The daily job; see ``setlist.plans.etl.run_catalog_etl``."""
     from setlist.plans.etl import run_catalog_etl
-    from setlist.session import new_run_dir
-    return run_catalog_etl(spark, tables_dir, output_dir or new_run_dir(spark, "etl"), table)
+    from setlist.session import shared_dir
+    return run_catalog_etl(spark, tables_dir, output_dir or f"{shared_dir(spark)}/catalog", table)
 
 
 def approx_top_track_artists(spark: SparkSession, tables_dir: str) -> DataFrame:

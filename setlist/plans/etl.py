@@ -6,21 +6,18 @@ once and read back by the next, so lineage is cut at every stage and a lost
 executor never forces earlier shuffles to be recomputed; the table load, the
 CSV export and the stage audit read the written merged rows.
 
-Outputs of one run go to a fresh attempt folder under ``output_dir``, one
-written stage feeding the next, and the run ends by writing a commit record
-naming that folder. A rerun finds the
-commit record and returns the committed rows without writing anything, so a
-finished run is never duplicated; a run that stopped part way left no commit
-record and is simply redone in a new attempt folder, which readers of the
-commit record never confuse with the stopped one. The catalogue table is
+Outputs go to a folder of ``output_dir`` named for the state of the input files.
+A rerun on the same inputs takes over each stage that is complete there and
+writes the others, so that a finished run isn't repeated and a stopped one is
+continued; both leave one complete copy. Changed inputs get a folder of their
+own. Two runs on the same inputs must not overlap. The catalogue table is
 created only when absent.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from setlist import vocab as V
@@ -29,10 +26,10 @@ from setlist.operators.enrich import lookup_error_rows
 from setlist.plans import awards as PA
 from setlist.plans import catalog as PC
 from setlist.plans import tracks as PT
-from setlist.schemas import TRACK_DATA_COLUMNS
+from setlist.schemas import TABLE_SCHEMAS
 from setlist.sources.catalog import load_table_once
 from setlist.sources.csv import write_csv
-from setlist.sources.tables import Tables
+from setlist.sources.tables import Tables, table_path
 
 MATCHED = "_matched"
 
@@ -41,41 +38,6 @@ def _count(df: DataFrame, stage: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(stage).alias("stage"), "rows")
 
 
-def stage_row_counts(t: Tables, merged_with_flag: DataFrame | None = None) -> DataFrame:
-    """Rows left after each cleaning, deduplication and join step.
-
-    ``merged_with_flag`` (merged rows plus the ``_matched`` flag) can be a
-    stored copy, so a running job audits what it wrote instead of
-    recomputing the joins.
-    """
-    tracks, awards, vocab = t.tracks, t.awards, t.vocab
-    complete = PT.complete_tracks(tracks)
-    unique_id = PT.unique_track_ids(complete)
-    with_nominee = PA.with_nominee(awards)
-    if merged_with_flag is None:
-        merged_with_flag = PC.merged_from_inputs(tracks, awards, vocab, t.track_responses,
-                                                 t.artist_responses, matched_flag=MATCHED)
-    stages = [
-        ("tracks_read", tracks),
-        ("tracks_complete", complete),
-        ("tracks_distinct", complete.select(*TRACK_DATA_COLUMNS).distinct()),
-        ("tracks_unique_id", unique_id),
-        ("tracks_unique_core", PT.unique_core_attributes(unique_id)),
-        ("tracks_clean", PT.clean_tracks(tracks, vocab)),
-        ("awards_read", awards),
-        ("awards_with_nominee", with_nominee),
-        ("awards_credited", PA.credited_awards(awards, vocab)),
-        ("awards_clean", PA.clean_awards(awards, vocab)),
-        ("merged", merged_with_flag),
-        ("artist_profiles", PC.fetch_artist_profiles(t.track_responses, t.artist_responses)),
-    ]
-    out = None
-    for name, df in stages:
-        c = _merged_counts(df) if name == "merged" else _count(df, name)
-        out = c if out is None else out.unionByName(c)
-    return out
-
-
 def _merged_counts(merged_with_flag: DataFrame) -> DataFrame:
     """``merged`` and ``merged_matched`` rows from one aggregate of the merged rows."""
     totals = merged_with_flag.agg(
@@ -87,91 +49,107 @@ def _merged_counts(merged_with_flag: DataFrame) -> DataFrame:
     )))
 
 
-def _committed_attempt(spark: SparkSession, output_dir: str) -> str | None:
-    try:
-        rows = spark.read.schema("attempt STRING").json(f"{output_dir}/_commit").collect()
-    except AnalysisException:
-        return None
-    return rows[0]["attempt"] if rows else None
+def _input_state(spark: SparkSession, tables_dir: str) -> str:
+    """A name for the paths, sizes and change times of all input files."""
+    files = spark.read.format("binaryFile").load([table_path(tables_dir, name) for name in sorted(TABLE_SCHEMAS)])
+    state = files.agg(F.count(F.lit(1)).alias("n"), F.coalesce(
+        F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime"))), F.lit(0)).alias("hash")).first()
+    return f"{state['n']}-{state['hash'] & (1 << 64) - 1:016x}"
+
+
+def _complete(spark: SparkSession, folder: str, stage: str, write: Callable[[str], None]) -> tuple[str, bool]:
+    """The path of a complete stage, and whether this call wrote it.
+
+    What a stopped run left of the stage has no success marker. It is neither
+    read nor removed; the stage then gets the next free name.
+    """
+    context = spark.sparkContext
 
+    def exists(path: str) -> bool:
+        at = context._jvm.org.apache.hadoop.fs.Path(path)
+        return at.getFileSystem(context._jsc.hadoopConfiguration()).exists(at)
 
-def _observed(df: DataFrame, name: str, seen: dict[str, Observation]) -> DataFrame:
-    seen[name] = Observation(name)
-    return df.observe(seen[name], F.count(F.lit(1)).alias("rows"))
+    path, attempt = f"{folder}/{stage}", 1
+    while exists(path):
+        if exists(f"{path}/_SUCCESS"):
+            return path, False
+        attempt += 1
+        path = f"{folder}/{stage}-{attempt}"
+    write(path)
+    return path, True
 
 
 def run_catalog_etl(spark: SparkSession, tables_dir: str, output_dir: str,
-                    table: str = "merged_data") -> DataFrame:
+                    table: str | None = "merged_data") -> DataFrame:
     """Run the daily job into ``output_dir`` and return the merged rows.
 
-    Every stage is written once into the attempt folder and the next stage
-    reads the written copy: ``tracks_unique_id``, ``tracks_clean``,
-    ``awards_clean``, ``artist_profiles``, ``merged`` (Parquet),
-    ``export_csv`` (CSV with a header), ``lookup_errors`` and
-    ``stage_row_counts``. Row counts of stages that are not written are
-    gathered while the writes run. ``table`` is loaded when it does not exist.
+    Every stage is written once and the next stage reads the written copy:
+    ``tracks_unique_id``, ``tracks_clean``, ``awards_clean``,
+    ``artist_profiles``, ``merged`` (Parquet), ``export_csv`` (CSV with a
+    header), ``lookup_errors`` and ``stage_row_counts``. Row counts of stages
+    that are not written are gathered while the writes run. ``table`` is
+    loaded when it does not exist, and not at all if it is None.
     """
-    done = _committed_attempt(spark, output_dir)
-    if done is not None:
-        return spark.read.parquet(f"{done}/merged").drop(MATCHED)
+    return _run(spark, tables_dir, output_dir, table)[0]
 
-    attempt = f"{output_dir}/attempt-{uuid.uuid4().hex[:12]}"
+
+def stage_row_counts(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """The daily job's audit table: rows left after each step, ``(stage, rows)``.
+
+    The job runs first unless ``output_dir`` has its output for these inputs.
+    """
+    return _run(spark, tables_dir, output_dir, None)[1]
+
+
+def _run(spark: SparkSession, tables_dir: str, output_dir: str, table: str | None) -> tuple[DataFrame, DataFrame]:
+    """Merged rows and audit table of the daily job."""
     t = Tables(spark, tables_dir)
     vocab = t.vocab
+    folder = f"{output_dir}/inputs-{_input_state(spark, tables_dir)}"
     seen: dict[str, Observation] = {}
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{attempt}/{name}")
-        return spark.read.parquet(f"{attempt}/{name}")
-
-    tracks = _observed(t.tracks, "tracks_read", seen)
-    complete = _observed(PT.complete_tracks(tracks), "tracks_complete", seen)
+    steps: dict[str, DataFrame] = {}
+    gathered: dict[str, int] = {}
+
+    def observed(df: DataFrame, step: str) -> DataFrame:
+        """``df``, whose rows are counted while the stage after it is written."""
+        steps[step], seen[step] = df, Observation(step)
+        return df.observe(seen[step], F.count(F.lit(1)).alias("rows"))
+
+    def stored(df: DataFrame, stage: str) -> DataFrame:
+        path, written = _complete(spark, folder, stage, df.write.parquet)
+        if written:
+            gathered.update({step: seen[step].get["rows"] for step in seen})
+        seen.clear()
+        return spark.read.parquet(path)
+
+    complete = observed(PT.complete_tracks(observed(t.tracks, "tracks_read")), "tracks_complete")
     unique_id = stored(PT.unique_track_ids(complete), "tracks_unique_id")
     tracks_clean = stored(PT.clean_from_unique_ids(unique_id, vocab, keep_row_ord=True), "tracks_clean")
 
-    awards = _observed(t.awards, "awards_read", seen)
-    with_nominee = _observed(PA.with_nominee(awards), "awards_with_nominee", seen)
-    credited = _observed(drop_uncredited(with_nominee, V.terms(vocab, V.CLASSICAL)), "awards_credited", seen)
+    with_nominee = observed(PA.with_nominee(observed(t.awards, "awards_read")), "awards_with_nominee")
+    credited = observed(drop_uncredited(with_nominee, V.terms(vocab, V.CLASSICAL)), "awards_credited")
     awards_clean = stored(PA.finish_awards(PA.with_resolved_artist(credited, vocab), keep_row_ord=True), "awards_clean")
 
     profiles = stored(PC.fetch_artist_profiles(t.track_responses, t.artist_responses), "artist_profiles")
     merged = stored(PC.merge_catalog(tracks_clean, awards_clean, profiles, matched_flag=MATCHED), "merged")
     rows = merged.drop(MATCHED)
 
-    load_table_once(rows, table)
-    write_csv(rows, f"{attempt}/export_csv", quote_all=True)
-    lookup_error_rows(t.track_responses, t.artist_responses).write.parquet(f"{attempt}/lookup_errors")
+    if table is not None:
+        load_table_once(rows, table)
+    _complete(spark, folder, "export_csv", lambda path: write_csv(rows, path, quote_all=True))
+    stored(lookup_error_rows(t.track_responses, t.artist_responses), "lookup_errors")
 
-    counted = [
-        (name, F.lit(seen[name].get["rows"]).cast("bigint"))
-        for name in ("tracks_read", "tracks_complete")
-    ]
-    derived = {
+    steps |= {
         "tracks_distinct": PT.distinct_complete_tracks(t.tracks),
         "tracks_unique_id": unique_id,
         "tracks_unique_core": PT.unique_core_attributes(unique_id),
         "tracks_clean": tracks_clean,
+        "awards_clean": awards_clean,
+        "artist_profiles": profiles,
     }
-    stages = [_count(df, name) for name, df in derived.items()]
-    for name in ("awards_read", "awards_with_nominee", "awards_credited"):
-        counted.append((name, F.lit(seen[name].get["rows"]).cast("bigint")))
-    stages.append(_count(awards_clean, "awards_clean"))
-    stages.append(_merged_counts(merged))
-    stages.append(_count(profiles, "artist_profiles"))
-    audit = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("stage"), v.alias("rows")) for n, v in counted
-    ])))
-    for df in stages:
-        audit = audit.unionByName(df)
-    audit.write.parquet(f"{attempt}/stage_row_counts")
-
-    spark.createDataFrame([(attempt,)], "attempt STRING").coalesce(1).write.json(f"{output_dir}/_commit")
-    return rows
-
-
-def read_stage_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The audit table of the committed run in ``output_dir``."""
-    done = _committed_attempt(spark, output_dir)
-    if done is None:
-        raise FileNotFoundError(f"no committed run in {output_dir}")
-    return spark.read.parquet(f"{done}/stage_row_counts")
+    audit = _merged_counts(merged)
+    for step, df in steps.items():
+        audit = audit.unionByName(
+            spark.range(1).select(F.lit(step).alias("stage"), F.lit(gathered[step]).cast("bigint").alias("rows"))
+            if step in gathered else _count(df, step))
+    return rows, stored(audit, "stage_row_counts")

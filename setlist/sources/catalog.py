@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 VARCHAR_LIMIT = 255
+#: Types of Spark's tables for those database types that have another name there.
+TABLE_TYPES = {"TEXT": "STRING", "FLOAT": "DOUBLE", "DATETIME": "TIMESTAMP"}
 
 
 def column_sql_types(df: DataFrame) -> DataFrame:
@@ -52,13 +54,21 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def load_table_once(df: DataFrame, name: str) -> DataFrame:
     """Create catalog table ``name`` from ``df`` unless it exists; return its rows.
 
-    Creation is a single create-as-select, so a failed load leaves no table.
-    When the table already exists nothing is written and its earlier rows
-    are returned.
+    Columns get the types that ``column_sql_types`` chooses, so ``df`` is read
+    twice. If the rows can't be inserted, the new table is dropped again. When
+    the table already exists nothing is written and its earlier rows are
+    returned.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
-        df.writeTo(name).using("parquet").create()
+        chosen = {r["column_name"]: r["sql_type"] for r in column_sql_types(df).collect()}
+        columns = ", ".join(f"`{c}` {TABLE_TYPES.get(chosen[c], chosen[c])}" for c in df.columns)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet")
+        try:
+            df.write.insertInto(name)
+        except Exception:
+            spark.sql(f"DROP TABLE {name}")
+            raise
     return spark.table(name)
 
 

@@ -3,10 +3,14 @@
 import os
 import tempfile
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from setlist.jobs import clean_awards, fetch_artist_profiles, merge_catalog
+from setlist.plans import etl
 from setlist.plans.etl import run_catalog_etl
 from setlist.schemas import AWARDS, TRACKS
 from setlist.sources.catalog import column_sql_types, load_table_once, replace_table
@@ -92,23 +96,63 @@ def test_load_once_keeps_first_rows_and_replace_keeps_last(spark):
     assert sorted(replace_table(second, f"{db}.rep").collect()) == [(2, "b"), (3, "c")]
 
 
-def test_daily_job_rerun_leaves_one_output(spark, sf001):
+def test_loaded_columns_have_the_chosen_types_and_failures_leave_no_table(spark):
     db = _db(spark)
-    out = os.path.join(_new("etl"), "run")
+    df = spark.createDataFrame([(1, "a", "b" * 300, 0.5, True)], "n int, s string, t string, f double, b boolean")
+    assert load_table_once(df, f"{db}.typed").collect() == df.collect()
+    assert {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE {db}.typed").collect()} == {
+        "n": "bigint", "s": "varchar(255)", "t": "string", "f": "double", "b": "boolean"}
+    failing = df.withColumn("n", F.raise_error(F.lit("made to fail")).cast("bigint"))
+    with pytest.raises(Exception, match="made to fail"):
+        load_table_once(failing, f"{db}.failed")
+    assert not spark.catalog.tableExists(f"{db}.failed")
+
+
+def _complete_outputs(out, stage):
+    return [marker.parent for marker in Path(out).glob(f"inputs-*/{stage}*/_SUCCESS")]
+
+
+def test_daily_job_continues_after_a_stop_and_leaves_one_output(spark, sf001, odd, monkeypatch):
+    db, out = _db(spark), os.path.join(_new("etl"), "run")
+
+    def stop(rows, path, **_):
+        Path(path).mkdir()
+        Path(path, "part-0.csv").write_text("half a line")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(etl, "write_csv", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run_catalog_etl(spark, sf001, out, f"{db}.merged_data")
     first = run_catalog_etl(spark, sf001, out, f"{db}.merged_data")
     rows = sorted(first.collect())
-    again = run_catalog_etl(spark, sf001, out, f"{db}.merged_data")
-    assert sorted(again.collect()) == rows
+    assert sorted(run_catalog_etl(spark, sf001, out, f"{db}.merged_data").collect()) == rows
     assert sorted(spark.table(f"{db}.merged_data").collect()) == rows
-    attempts = [d for d in os.listdir(out) if d.startswith("attempt-")]
-    assert len(attempts) == 1
-    exported = read_csv(spark, os.path.join(out, attempts[0], "export_csv"), first.schema)
-    assert sorted(exported.collect()) == rows
-    from setlist.jobs import stage_row_counts
-    from setlist.plans.etl import read_stage_row_counts
-    audit = {r.stage: r.rows for r in read_stage_row_counts(spark, out).collect()}
-    assert audit == {r.stage: r.rows for r in stage_row_counts(spark, sf001).collect()}
-    assert audit["merged"] == len(rows) and len(audit) == 13
+    assert len(_complete_outputs(out, "merged")) == 1
+    [exported] = _complete_outputs(out, "export_csv")
+    assert sorted(read_csv(spark, str(exported), first.schema).collect()) == rows
+
+    changed = run_catalog_etl(spark, odd, out, None)
+    assert changed.count() != len(rows) and len(_complete_outputs(out, "merged")) == 2
+
+
+def test_audit_of_the_daily_job_counts_each_step(spark, sf001):
+    audit = {r.stage: r.rows for r in etl.stage_row_counts(spark, sf001, _new("etl")).collect()}
+    tracks, awards = (read_table(spark, sf001, name).toPandas() for name in ("tracks", "awards"))
+    complete = tracks.dropna(subset=tracks.columns.drop("row_ord")).sort_values("row_ord")
+    unique = complete.drop_duplicates("track_id")
+    core = ["track_name", "artists", "danceability", "energy", "explicit", "popularity", "track_genre"]
+    merged = merge_catalog(spark, sf001)
+    assert len(audit) == 13 and audit["awards_credited"] <= audit["awards_with_nominee"]
+    assert {k: v for k, v in audit.items() if k not in ("awards_credited", "merged_matched", "artist_profiles")} == {
+        "tracks_read": len(tracks), "tracks_complete": len(complete),
+        "tracks_distinct": len(complete.drop(columns="row_ord").drop_duplicates()), "tracks_unique_id": len(unique),
+        "tracks_unique_core": len(unique.drop_duplicates(core)),
+        "tracks_clean": len(unique.drop_duplicates(["track_name", "artists"])), "awards_read": len(awards),
+        "awards_with_nominee": int(awards["nominee"].notna().sum()), "awards_clean": clean_awards(spark, sf001).count(),
+        "merged": merged.count()}
+    assert audit["artist_profiles"] == fetch_artist_profiles(spark, sf001).count()
+    assert audit["merged_matched"] == merged.where("title <> 'No Aplicable'").count()
 
 
 def test_quoting_all_keeps_padding_and_empty_text(spark, tmp_path):
