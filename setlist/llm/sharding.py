@@ -2,13 +2,15 @@
 
 Records are ordered by a key that keeps equal texts side by side. A sample
 drawn in proportion to size yields quantile boundaries, which cut the order
-into many small ranges; ranges that turn out overfull are sampled again and
-cut further. The exact bytes and rows of every range then place each record,
+into many small ranges; texts longer than a range get one of their own, and ranges
+that turn out overfull are sampled again and cut further. The exact bytes and rows of every range then place each record,
 so that tasks only ever sort one range and the driver sees range totals alone.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -63,6 +65,14 @@ def _splitters(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.unique(np.concatenate([starts, chosen[common]]))
 
 
+def _around_long(records: DataFrame, fair: float) -> np.ndarray:
+    """Where the stretches of texts above a fair share begin and end; there are fewer of them than ranges."""
+    start = F.shiftleft(F.shiftright("key", _LOW_BITS), _LOW_BITS)
+    starts = records.where(F.col("size") > fair).select(start.alias("key")).distinct().toPandas()["key"].to_numpy(np.int64)
+    last = np.iinfo(np.int64).max - (1 << _LOW_BITS)
+    return np.union1d(starts, starts[starts <= last] + (1 << _LOW_BITS))
+
+
 def _ranged(records: DataFrame, splitters: np.ndarray) -> DataFrame:
     @F.pandas_udf("int")
     def range_of(keys: pd.Series) -> pd.Series:
@@ -88,8 +98,8 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     total, rows = records.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     ranges = max(LEAST_RANGES, rows // ROWS_PER_RANGE)
     fair = max(1, total) / ranges
-    splitters = _splitters(_sampled_keys(records, fair / _SAMPLES, 0), ranges)
-    for salt in range(1, 8):
+    splitters = np.union1d(_splitters(_sampled_keys(records, fair / _SAMPLES, 0), ranges), _around_long(records, fair))
+    for salt in count(1):
         ranged = _ranged(records, splitters)
         totals = ranged.groupBy("range").agg(
             F.sum("size").alias("bytes"), F.count("*").alias("rows"),
@@ -99,7 +109,10 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
             break
         inside = ranged.where(F.col("range").isin([int(x) for x in overfull["range"]]))
         keys = _sampled_keys(inside, fair / _SAMPLES, salt)
-        splitters = np.union1d(splitters, keys[_SAMPLES // 2::_SAMPLES])
+        finer = np.union1d(splitters, keys[_SAMPLES // 2::_SAMPLES])
+        if len(finer) == len(splitters):
+            break  # the totals belong to these splitters
+        splitters = finer
     before = pd.DataFrame({"range": totals["range"], "bytes_before": totals["bytes"].cumsum() - totals["bytes"],
                            "rows_before": totals["rows"].cumsum() - totals["rows"]})
     offsets = spark.createDataFrame(before, "range int, bytes_before long, rows_before long")

@@ -65,6 +65,19 @@ def test_shards_are_even_and_gapless(odd_docs, spark, no_docs):
     assert assign_shards(odd_docs).count() == odd_docs.count() and assign_shards(no_docs).count() == 0
 
 
+def test_shards_keep_all_rows_beside_very_long_texts(spark):
+    n_long = 12  # each with a twentieth of all bytes
+    short = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.col("id").cast("string"), 10).alias("text"))
+    size = int(short.agg(F.sum(F.length("text") + 1)).first()[0] * 0.05 / (1 - 0.05 * n_long))
+    texts = spark.range(n_long).select((F.col("id") + 6000).alias("doc_id"), F.rpad(F.col("id").cast("string"), size, "x").alias("text"))
+    rows = assign_shards(short.unionByName(texts), 4).toPandas()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert sorted(rows["doc_id"]) == list(range(6000 + n_long)) and len(sizes) == 4
+    assert sizes.max() - sizes.min() <= 2 * (size + 1)
+    for _, slots in rows.groupby("shard")["slot"]:
+        assert sorted(slots) == list(range(len(slots)))
+
+
 def test_line_rules_by_hand(odd_docs, no_docs):
     rows = {r.doc_id: r for r in apply_line_rules(odd_docs).collect()}
     assert (rows[10].n_words, rows[10].n_repeat_words, rows[10].kept) == (400, 400, False)
