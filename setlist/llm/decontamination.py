@@ -4,13 +4,15 @@
    TF-IDF vectors over the words of the benchmark, gives a latent space. Tasks
    multiply their passages with a random matrix and back; only these products,
    whose size is that of the vocabulary, are summed.
-2. Each passage is projected, and benchmark items at a small angle are its
-   candidates.
+2. Benchmark items are cut into passages of the same length. Each passage of the
+   corpus is projected, and items with a passage at a small angle are its
+   candidates. A few words hardly turn the vector of the passage they stand in,
+   so short items are candidates wherever a passage has enough of their words.
 3. A candidate is a leak if nearly all of the item is a common subsequence with
    the text around the passage. If a good part of it is, the item's answer must
    be there as well.
 
-Benchmark items are handled in blocks of bounded size, all against all passages.
+Benchmark passages are handled in blocks of bounded size, all against all passages.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ from setlist.llm.textbytes import NOT_ALPHANUMERIC, RangeHash, slices, words
 HALF = 16
 RANK = 128
 ITEMS_AT_ONCE = 4096
+#: Items of fewer words are also looked up by their words.
+SHORT = 12
+#: Letters of an item that make about one passage.
+_PASSAGE_LETTERS = 192
 LEAST_COSINE = 0.5
 #: Shares of an item that must be common: alone, or together with its answer.
 LEAK_SHARE, REWORDED_SHARE, ANSWER_SHARE = 0.8, 0.6, 0.8
@@ -76,6 +82,54 @@ def _sums(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -
         table, rows = total, np.arange(len(total))
 
 
+def _item_passages(words_of: np.ndarray) -> list[np.ndarray]:
+    """An item in passages of the corpus passages' length, spread evenly so that they cover it."""
+    last = max(0, len(words_of) - 2 * HALF)
+    count = max(1, -(-len(words_of) // (2 * HALF)))
+    return [words_of[k:k + 2 * HALF] for k in np.linspace(0, last, count).astype(int)]
+
+
+class ShortItems:
+    """Finds the short items of which a passage has enough words for a leak.
+
+    An item can lack few of its words, so one of its rarest is always there:
+    only these lead to an item, and then its other words are looked up.
+    """
+
+    def __init__(self, terms: list[np.ndarray], weights: np.ndarray):
+        self.items = np.array([k for k, t in enumerate(terms) if 0 < len(t) < SHORT], np.int64)
+        self.terms = np.full((len(self.items), SHORT), -1)
+        self.needed = np.zeros(len(self.items), np.int64)
+        keys, places = [], []
+        for place, item in enumerate(self.items):
+            own = terms[item][np.argsort(-weights[terms[item]], kind="stable")]
+            self.terms[place, :len(own)] = own
+            self.needed[place] = np.ceil(REWORDED_SHARE * len(own) - 1e-9)
+            rare = np.unique(own[:len(own) - self.needed[place] + 1])
+            keys.append(rare)
+            places.append(np.full(len(rare), place))
+        keys, places = np.concatenate([*keys, []]).astype(np.int64), np.concatenate([*places, []]).astype(np.int64)
+        self._places = places[np.argsort(keys, kind="stable")]
+        self._first = np.searchsorted(np.sort(keys), np.arange(len(weights) + 1))
+
+    def candidates(self, terms: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages and items; ``terms`` are known words and ``passages`` where each of them stands."""
+        present = np.unique(passages * (len(self._first) - 1) + terms)
+        passages, terms = np.divmod(present, len(self._first) - 1)
+        hits = self._first[terms + 1] - self._first[terms]
+        at = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(self._first[terms], hits)
+        pairs = np.unique(np.repeat(passages, hits) * max(1, len(self.items)) + self._places[at])
+        passages, places = np.divmod(pairs, max(1, len(self.items)))
+        found = np.zeros(len(pairs), np.int64)
+        for column in self.terms.T:
+            term = column[places]
+            wanted = passages * (len(self._first) - 1) + term
+            near = np.minimum(np.searchsorted(present, wanted), len(present) - 1)
+            found += (term >= 0) & (present[near] == wanted)
+        enough = found >= self.needed[places]
+        return passages[enough], self.items[places[enough]]
+
+
 @dataclass
 class BenchmarkIndex:
     """Benchmark items in latent space, and what their checks need."""
@@ -86,6 +140,9 @@ class BenchmarkIndex:
     vocabulary: np.ndarray
     projection: np.ndarray
     latent: np.ndarray
+    #: The item of each row of ``latent``.
+    owners: np.ndarray
+    short: ShortItems
 
 
 def _corpus_products(docs: DataFrame, vocabulary: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -148,16 +205,19 @@ def index_benchmark(docs: DataFrame, items: pd.DataFrame) -> BenchmarkIndex | No
     left, lengths, _ = np.linalg.svd(factor, full_matrices=False)
     left /= np.maximum(lengths, 1e-9 * lengths.max(initial=1e-9))  # else common topics drown the rest
     terms = [_terms(vocabulary, x) for x in texts]
-    own = np.stack([np.bincount(t, minlength=len(vocabulary)) * weights for t in terms])
     projection = np.vstack([weights[:, None] * left, np.zeros(left.shape[1])]).astype(np.float32)
-    latent = (own @ left).astype(np.float32)
+    passages_of = [_item_passages(t) for t in terms]
+    owners = np.repeat(np.arange(len(terms)), [len(x) for x in passages_of])
+    pieces = [x for own in passages_of for x in own]
+    latent = _sums(projection, np.concatenate(pieces), np.repeat(np.arange(len(pieces)), [len(x) for x in pieces]), len(pieces))
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     if "answer" in items:
         answers = [hashes[a:b] for _, hashes, first in _word_hashes(pa.array(items["answer"], pa.string()))
                    for a, b in zip(first, first[1:])]
     else:
         answers = [x[np.argsort(-weights[t], kind="stable")[:max(1, len(x) // 4)]] for x, t in zip(texts, terms)]
-    return BenchmarkIndex(items["item_id"].to_numpy(), texts, answers, vocabulary, projection, latent)
+    return BenchmarkIndex(items["item_id"].to_numpy(), texts, answers, vocabulary, projection, latent,
+                          owners, ShortItems(terms, weights))
 
 
 def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
@@ -199,8 +259,15 @@ def _search(index: BenchmarkIndex, hashes: np.ndarray, first: np.ndarray) -> dic
     passages[joined] += halves[joined + 1]
     norms = np.maximum(np.linalg.norm(passages, axis=1), 1e-9)
     found: dict[tuple[int, int], float] = {}
-    at, items = np.nonzero(passages @ index.latent.T >= LEAST_COSINE * norms[:, None])
-    for passage, item in zip(at.tolist(), items.tolist()):
+    at, near = np.nonzero(passages @ index.latent.T >= LEAST_COSINE * norms[:, None])
+    pairs = at * len(index.words) + index.owners[near]
+    if len(index.short.items) and known.any():
+        # A passage is two halves; the words of a half also stand in the passage that begins before it.
+        second = known & (half > 0) & (rows[half] == rows[half - 1])
+        at, items = index.short.candidates(np.concatenate([terms[known], terms[second]]),
+                                           np.concatenate([half[known], half[second] - 1]))
+        pairs = np.concatenate([pairs, at * len(index.words) + items])
+    for passage, item in zip(*(x.tolist() for x in np.divmod(np.unique(pairs), len(index.words)))):
         row, reach = int(rows[passage]), len(index.words[item])
         if reach and found.get((row, item), 0) < 1:
             low = max(first[row], begins[passage] - reach)
@@ -224,7 +291,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kind = ArrayType(StructType([StructField("item_id", LongType()), StructField("share", DoubleType())]))
     wanted = [c for c in ("item_id", "text", "answer") if c in benchmark.columns]
     items = benchmark.select(*wanted).where("text IS NOT NULL AND item_id IS NOT NULL")
-    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    passages = items.agg(F.sum(1 + F.floor(F.length("text") / _PASSAGE_LETTERS))).first()[0] or 0
+    blocks = max(1, -(-passages // ITEMS_AT_ONCE))
     found = docs.withColumn("leaks", F.array().cast(kind))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()

@@ -139,3 +139,16 @@ def test_leaks_are_found_whole_and_reworded(spark, sf001, no_docs):
     leaks = {leak.item_id for r in found.where("text LIKE 'Before%' OR text LIKE '%changed%'").collect() for leak in r.leaks}
     assert leaks == {0, 1} and found.count() == docs.count()
     assert find_leaks(docs, benchmark.where("false")).where("size(leaks) > 0").count() == 0
+
+
+def test_leaks_of_very_short_and_very_long_items(spark):
+    random = np.random.default_rng(5)
+    text = lambda n: " ".join(f"w{k}" for k in random.integers(0, 900, n))
+    items = {0: text(5), 1: text(300), 2: text(1), 3: text(900), 4: text(11)}
+    # All other words are benchmark words too.
+    docs = [(100 + i, text(200)) for i in range(40)] + [(i, f"{text(90)} {item} {text(90)}") for i, item in items.items()]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    leaks = {r.doc_id: {leak.item_id: leak.share for leak in r.leaks} for r in found.collect()}
+    assert all(leaks[i].get(i) == 1 for i in items)
+    assert not any(set(leaks[i]) - {2} for i in leaks if i >= 100)
