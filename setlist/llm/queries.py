@@ -67,8 +67,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_line_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word, line and repetition counts of each document, and whether it is kept."""
-    return apply_line_rules(read(spark, tables_dir, "documents"))
+    """Word, line and repetition counts of each document, whether it is kept, and a digest of its text without common lines."""
+    judged = apply_line_rules(read(spark, tables_dir, "documents"))
+    return judged.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,6 +94,15 @@ def test_lines_common_in_a_source_reject_documents(spark):
     assert {r.doc_id for r in rows if r.kept} == {100, 101, 102, 103, 104}
 
 
+def test_lines_common_in_a_source_are_cut(spark):
+    own = lambda i: " ".join(f"wörd{i}x{k}" for k in range(30))
+    docs = [(i, f"Home  Menu\n{own(i)}\n\nend {i}\nhome menu", "a") for i in range(40)]
+    docs += [(100, f"home menu\n{own(100)}", "b"), (101, None, "a"), (102, "home menu", "a")]
+    rows = {r.doc_id: r for r in apply_line_rules(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()}
+    assert all((rows[i].text, rows[i].n_common_words, rows[i].kept) == (f"{own(i)}\n\nend {i}\n", 4, True) for i in range(40))
+    assert (rows[100].text, rows[101].text, rows[102].text) == (f"home menu\n{own(100)}", "", "")
+
+
 def test_languages_are_learned(spark, sf001, odd_docs, no_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = train_language_model(docs.where("doc_id % 4 <> 2"), max_documents=400)
