@@ -4,8 +4,8 @@ Each page becomes a list of text blocks, each with the element subtrees it lies
 in. Spark counts by hash on how many pages of a host every subtree recurs;
 subtrees that recur on many of them are template and go with all their blocks.
 Elements that say themselves that they are furniture, such as menus and forms,
-always go, and an ``article`` or ``main`` element is the page's own statement of
-its content: nothing in it is template, and what lies outside isn't content.
+always go. An ``article`` or ``main`` element is the page's own statement of its
+content: nothing in it is template, unless the element as a whole recurs.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setlist.session import new_run_dir
+
 #: A subtree is template if it is on this many pages of its host and on this share of them.
 MIN_PAGES, MIN_SHARE = 5, 0.1
 
@@ -133,16 +135,28 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.list_(pa.int64()))], ["host", "trees"])
 
 
+def _own_text(page: str, template: set[int]) -> str:
+    """Join the blocks that aren't template.
+
+    A page that is template as a whole is a copy of others, and its declared
+    content is its text.
+    """
+    own, declared = [], []
+    for text, content, around in page_blocks(page):
+        recurs = [x.hash.intdigest() - (1 << 63) in template for x in around] if template else []
+        if not any(recurs) or any(x.name in _CONTENT and not again for x, again in zip(around, recurs)):
+            own.append(text)
+        elif content:
+            declared.append(text)
+    return "\n\n".join(own or declared)
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each page's declared content, or what isn't template if it declares none."""
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
-            part, texts = batch.slice(start, 500), []
-            for page, template in zip(part.column("html"), part.column("template")):
-                known = set(template.as_py() or ())
-                texts.append("\n\n".join(
-                    text for text, content, around in page_blocks(page.as_py() or "")
-                    if content or (template.is_valid and not any(x.hash.intdigest() - (1 << 63) in known for x in around))))
+            part = batch.slice(start, 500)
+            texts = [_own_text(page.as_py() or "", set(template.as_py() or ()))
+                     for page, template in zip(part.column("html"), part.column("template"))]
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
@@ -155,22 +169,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     space within a block is one space, and blocks are joined by an empty line.
 
     A null or empty page has an empty text. Pages with a null url count as one
-    host; pages that repeat each count. Only pages that declare no content are
-    counted for the template and joined with it. A host has few template
-    subtrees, as each is on a good share of its pages.
+    host; pages that repeat each count. A host has few template subtrees, as each
+    is on a good share of its pages.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    declares = F.col("html").rlike(r"(?i)<(article|main)[\s>]")
-    plain = pages.where(~declares).withColumn("host", host)
-    trees = plain.select("host", "html").mapInArrow(_subtrees, "host string, trees array<long>")
-    sizes = plain.groupBy("host").agg(F.count("*").alias("pages"))
+    pages = pages.withColumn("host", host)
+    trees = pages.select("host", "html").mapInArrow(_subtrees, "host string, trees array<long>")
+    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
     template = (trees.select("host", F.explode("trees").alias("tree")).groupBy("host", "tree").agg(F.count("*").alias("n"))
                 .where(F.col("n") >= MIN_PAGES).join(sizes, "host").where(F.col("n") >= MIN_SHARE * F.col("pages"))
                 .groupBy("host").agg(F.collect_list("tree").alias("template")))
-    joined = plain.join(template, "host", "left").select(
-        "page_id", "url", "html", F.coalesce("template", F.array().cast("array<long>")).alias("template"))
-    declared = pages.where(declares).withColumn("template", F.lit(None).cast("array<long>"))
-    schema = "page_id long, url string, text string"
-    return (declared.mapInArrow(_extract, schema).unionByName(joined.mapInArrow(_extract, schema))
+    # Read back from files, the table has a known size, and pages are only shuffled if it is large.
+    folder = new_run_dir(pages.sparkSession, "template")
+    template.write.parquet(f"{folder}/subtrees")
+    joined = pages.join(pages.sparkSession.read.parquet(f"{folder}/subtrees"), "host", "left")
+    return (joined.select("page_id", "url", "html", "template").mapInArrow(_extract, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -133,6 +133,20 @@ def test_pages_lose_furniture_and_template(spark):
     assert found == {**{i: f"Own text {i}" for i in range(9)}, 20: "", 21: "A & b\n\nOne two"}
 
 
+def test_pages_with_articles_lose_template_and_keep_text_outside(spark):
+    teaser = "<div><article><p>Read our best stories</p></article></div><div><p>Follow us</p></div>"
+    pages = {"comment": lambda i: f"<!-- <article> --><div>Real text {i}</div>",
+             "teaser": lambda i: f"{teaser}<div>Real text {i}</div>",
+             "article": lambda i: f"<div><p>Follow us</p></div><article><p>By the editors</p><p>Real text {i}</p></article>",
+             "copies": lambda i: "<main><p>Real text</p></main>"}
+    rows = [(i, f"http://{host}.example/{i}", page(i)) for host, page in pages.items() for i in range(8)]
+    found = {(r.url.split("/")[2][:-8], r.page_id): r.text for r in extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(8):
+        assert [found[host, i] for host in ("comment", "teaser", "copies")] == [f"Real text {i}", f"Real text {i}", "Real text"]
+        assert found["article", i] == ("By the editors\n\n" + f"Real text {i}")
+
+
 def test_common_subsequence():
     assert common_subsequence(np.array([1, 2, 3, 2, 4]), np.array([9, 2, 2, 3, 4, 1])) == 3
 
