@@ -28,10 +28,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles.
 
-    Rows that repeat an id are one document; one of them stays.
+    Rows that repeat an id and its text are one document; one of them stays.
+    Different texts under one id, or without an id, are judged one by one.
     """
-    dropped = near_duplicate_groups(docs).where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Read back from files, the table has a known size, and texts are only shuffled for it if it is large.
+    folder = new_run_dir(spark, "repeated_ids")
+    docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated")).write.parquet(folder)
+    ambiguous = F.coalesce("repeated", F.col("doc_id").isNull())
+    # Keys from the text lie above ordinary ids, which so stay the first of their groups.
+    from_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.join(spark.read.parquet(folder), "doc_id", "left").withColumn("repeated", ambiguous).withColumn(
+        "key", F.when(F.col("repeated"), from_text).otherwise(F.col("doc_id").cast("long")))
+    groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "text"))
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct()
+    left = keyed.join(dropped, "key", "left_anti")
+    return left.where(~F.col("repeated")).unionByName(left.where("repeated").dropDuplicates(["key"])).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
