@@ -39,7 +39,7 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= 0.5, b - (b - a) * (1 - t)).otherwise(a + (b - a) * t)
 
 
-IN_MEMORY_DISTINCT_LIMIT = 200_000
+SORTED_DISTINCT_LIMIT = 200_000
 
 # Above this many value ranges the range table is shuffle-joined, not broadcast.
 BROADCAST_RANGE_LIMIT = 500_000
@@ -51,8 +51,7 @@ def exact_quantiles(
     probs: Sequence[float],
     value: str = "value",
     buckets: int = 1024,
-    in_memory_limit: int | None = IN_MEMORY_DISTINCT_LIMIT,
-    sort_limit: int = IN_MEMORY_DISTINCT_LIMIT,
+    sort_limit: int = SORTED_DISTINCT_LIMIT,
     stored: bool = False,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles per group.
@@ -61,26 +60,16 @@ def exact_quantiles(
     The q-quantile sits at rank position q(n-1) of the sorted values.
     Returns ``(groups..., q0, q1, ...)``, one column per entry of ``probs``.
 
-    A first small job measures the largest number of distinct values in a
-    group. Up to ``in_memory_limit`` Spark's exact ``percentile`` runs on the
-    value counts; its per-group buffer holds at most that many entries.
-    Beyond it (or with ``in_memory_limit=None``) no group is held or sorted
-    whole: ``range_bucketed_quantiles`` does the work.
+    No group is held or sorted whole, whatever its size:
+    ``range_bucketed_quantiles`` does the work.
 
-    ``counts`` is read several times (the measuring job, then the quantile
-    passes), so it is checkpointed first and the base table is scanned
+    ``counts`` is read several times (for the ranges, then for the values
+    in them), so it is checkpointed first and the base table is scanned
     once; pass ``stored=True`` when it already is.
     """
     groups = list(groups)
     if not stored:
         counts = stored_counts(counts)
-    if in_memory_limit is not None:
-        widest = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-        if widest is None or widest <= in_memory_limit:
-            found = counts.groupBy(*groups).agg(
-                F.percentile(F.col(value), [float(p) for p in probs], F.col("_n")).alias("_q")
-            )
-            return found.select(*groups, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
     return range_bucketed_quantiles(counts, groups, probs, value, buckets, sort_limit)
 
 
@@ -111,7 +100,7 @@ def range_bucketed_quantiles(
     probs: Sequence[float],
     value: str = "value",
     buckets: int = 1024,
-    sort_limit: int = IN_MEMORY_DISTINCT_LIMIT,
+    sort_limit: int = SORTED_DISTINCT_LIMIT,
     max_rounds: int = 16,
 ) -> DataFrame:
     """Exact quantiles without holding or sorting any group whole.

@@ -16,11 +16,10 @@ def _long(spark, groups):
     return spark.createDataFrame(rows, "g string, value double")
 
 
-@pytest.mark.parametrize("buckets,limit,sort_limit", [
-    (1, None, 200_000), (3, None, 200_000), (1024, None, 200_000), (1024, 200_000, 200_000), (16, 5, 200_000),
-    (4, None, 1), (2, None, 3), (1024, None, 2), (16, 5, 4),
+@pytest.mark.parametrize("buckets,sort_limit", [
+    (1, 200_000), (3, 200_000), (1024, 200_000), (16, 200_000), (4, 1), (2, 3), (1024, 2), (16, 4),
 ])
-def test_exact_quantiles_match_numpy(spark, buckets, limit, sort_limit):
+def test_exact_quantiles_match_numpy(spark, buckets, sort_limit):
     rng = random.Random(11)
     groups = {
         "ints": [rng.randrange(10) for _ in range(200)],
@@ -35,7 +34,7 @@ def test_exact_quantiles_match_numpy(spark, buckets, limit, sort_limit):
     }
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     got = S.exact_quantiles(S.value_counts(_long(spark, groups), ["g"]), ["g"], probs, buckets=buckets,
-                            in_memory_limit=limit, sort_limit=sort_limit).collect()
+                            sort_limit=sort_limit).collect()
     got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in got}
     for g, vals in groups.items():
         vals = [v for v in vals if v is not None]
@@ -44,6 +43,13 @@ def test_exact_quantiles_match_numpy(spark, buckets, limit, sort_limit):
     assert got["four"][1] == 1.75
 
 
+def test_quantiles_of_small_groups_match_numpy_to_the_last_digit(spark):
+    rng = random.Random(3)
+    groups = {f"g{k}": [rng.random() for _ in range(50)] for k in range(20)}
+    got = S.exact_quantiles(S.value_counts(_long(spark, groups), ["g"]), ["g"], [0.25, 0.5, 0.9]).collect()
+    assert {r.g: [r.q0, r.q1, r.q2] for r in got} == {g: np.quantile(v, [0.25, 0.5, 0.9]).tolist() for g, v in groups.items()}
+
+
 def test_histogram_matches_edges(spark):
     rng = random.Random(5)
     vals = {"a": [rng.uniform(-3, 7) for _ in range(500)] + [7.0, -3.0], "flat": [2.0] * 5}
@@ -154,7 +160,7 @@ def test_range_narrowing_matches_numpy_on_wide_groups(spark, seed, buckets, sort
     }
     probs = [0.0, 0.1, 1 / 3, 0.5, 0.9, 0.999, 1.0]
     counts = S.value_counts(_long(spark, groups), ["g"])
-    got = S.exact_quantiles(counts, ["g"], probs, buckets=buckets, in_memory_limit=None,
+    got = S.exact_quantiles(counts, ["g"], probs, buckets=buckets,
                             sort_limit=sort_limit).collect()
     got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in got}
     for g, vals in groups.items():
