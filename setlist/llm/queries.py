@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setlist.llm.collocations import mine_collocations
 from setlist.llm.decontamination import find_leaks
 from setlist.llm.html_text import extract_main_text
 from setlist.llm.language_id import identify_languages, train_language_model
@@ -19,6 +20,7 @@ from setlist.llm.line_rules import apply_line_rules
 from setlist.llm.near_duplicates import near_duplicate_groups
 from setlist.llm.repeated_passages import remove_repeated_passages
 from setlist.llm.sharding import assign_shards
+from setlist.llm.toxicity import score_toxicity, train_toxicity_model
 from setlist.llm.word_bpe import encode_and_decode
 
 #: Labelled documents of each label that quality is learned from.
@@ -112,3 +114,17 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated_passages(docs).select(
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return mine_collocations(read(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from all labelled ones outside fold 2 of 4."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read(spark, tables_dir, "labels").where(_fold(4) != 2).select("doc_id", "toxic")
+    return score_toxicity(docs, train_toxicity_model(docs.join(labels, "doc_id"))).select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
