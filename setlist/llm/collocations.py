@@ -23,14 +23,17 @@ from setlist.session import new_run_dir
 UNKNOWN_LANGUAGE = "und"
 #: Words and phrases that a task holds before it passes some on.
 MAX_HELD = 400_000
+#: Least number of phrases that are passed on together; most words begin only a few.
+BATCH = 20_000
 #: Bits of the map of frequent words (16 MB), and of each part that Spark builds.
 MAP_BITS, PART_BITS = 1 << 27, 1 << 15
 
 #: A-Z as a-z, tabs as spaces, and all that ends a piece as a line feed.
+END = b"\n"
 _FOLDED = bytearray(range(256))
 _FOLDED[ord("A"):ord("Z") + 1] = b"abcdefghijklmnopqrstuvwxyz"
 for _end in b".,;:!?\n\x0b\x0c\r":
-    _FOLDED[_end] = ord("\n")
+    _FOLDED[_end] = END[0]
 _FOLDED[ord("\t")] = ord(" ")
 _FOLDED = bytes(_FOLDED)
 
@@ -44,62 +47,80 @@ def _batch(lang: str, counts: list[tuple[bytes, int]]) -> pa.RecordBatch:
         [pa.repeat(lang, len(n)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())], schema=_COUNT_SCHEMA)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[list[bytes]]]]:
-    """The language of each text and the words of its pieces."""
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """The language of each text and its words, with ``END`` between pieces."""
     for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
-            yield lang, [piece.split(b" ") if b"  " not in piece else piece.split()
-                         for piece in text.as_py().translate(_FOLDED).split(b"\n")]
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
+            yield lang, list(filter(None, text.translate(_FOLDED).replace(END, b" \n ").split(b" ")))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, Counter] = {}
-    for lang, pieces in _pieces(batches):
-        own = counts.setdefault(lang, Counter())
-        for piece in pieces:
-            own.update(piece)
-        own.pop(b"", None)
+    for lang, tokens in _tokens(batches):
+        counts.setdefault(lang, Counter()).update(tokens)
         if sum(map(len, counts.values())) > MAX_HELD:
-            yield from (_batch(name, sorted(c.items())) for name, c in counts.items() if c)
+            yield from _word_batches(counts)
             counts = {}
-    yield from (_batch(name, sorted(c.items())) for name, c in counts.items() if c)
+    yield from _word_batches(counts)
+
+
+def _word_batches(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+    for lang, own in counts.items():
+        del own[END]
+        if own:
+            yield _batch(lang, list(own.items()))
 
 
 def _phrase_counter(frequent: bytes, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(frequent, np.uint8)
         tries: dict[str, PhraseTrie] = {}
-        ids: dict[bytes, int] = {b"": -1}
+        recent: dict[str, Counter] = {}
+        # Ends of pieces and rare words have no id; no phrase holds them.
+        ids: dict[bytes, int] = {END: -1}
         words: list[bytes] = []
 
+        def into_tries() -> None:
+            for lang, counts in recent.items():
+                trie = tries.setdefault(lang, PhraseTrie())
+                for phrase, n in counts.items():
+                    if -1 not in phrase:
+                        trie.add(phrase, n)
+            recent.clear()
+
         def spill(keep: int) -> Iterator[pa.RecordBatch]:
             for lang, trie in tries.items():
+                runs: list[tuple[bytes, int]] = []
                 for run in trie.spill(keep // len(tries), words):
-                    yield _batch(lang, run)
-
-        for lang, pieces in _pieces(batches):
-            trie = tries.setdefault(lang, PhraseTrie())
-            for piece in pieces:
-                run: list[int] = []
-                for word in piece:
-                    i = ids.get(word)
-                    if i is None:
-                        bit = crc32(word) % MAP_BITS
-                        i = len(words) if bits[bit >> 3] >> (bit & 7) & 1 else -1
-                        if i >= 0:
-                            words.append(word)
-                        ids[word] = i
-                    if i >= 0:
-                        run.append(i)
-                        for k in range(2, min(longest, len(run)) + 1):
-                            trie.add(tuple(run[-k:]))
-                    elif word:
-                        run = []
-            if sum(t.size for t in tries.values()) > MAX_HELD:
-                yield from spill(MAX_HELD // 2)
-            if len(ids) > MAX_HELD:
-                yield from spill(0)
-                tries, ids, words = {}, {b"": -1}, []
+                    runs += run
+                    if len(runs) > BATCH:
+                        yield _batch(lang, runs)
+                        runs = []
+                if runs:
+                    yield _batch(lang, runs)
+
+        for lang, tokens in _tokens(batches):
+            for word in set(tokens).difference(ids):
+                bit = crc32(word) % MAP_BITS
+                if bits[bit >> 3] >> (bit & 7) & 1:
+                    ids[word] = len(words)
+                    words.append(word)
+                else:
+                    ids[word] = -1
+            run = list(map(ids.__getitem__, tokens))
+            counts = recent.setdefault(lang, Counter())
+            for size in range(2, longest + 1):
+                counts.update(zip(*(run[k:] for k in range(size))))
+            if sum(map(len, recent.values())) > MAX_HELD // 4:
+                into_tries()
+                if sum(t.size for t in tries.values()) > MAX_HELD:
+                    yield from spill(MAX_HELD // 2)
+                if len(ids) > MAX_HELD:
+                    yield from spill(0)
+                    tries.clear()
+                    words.clear()
+                    ids = {END: -1}
+        into_tries()
         yield from spill(0)
 
     return count
