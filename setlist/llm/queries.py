@@ -125,6 +125,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from all labelled ones outside fold 2 of 4."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read(spark, tables_dir, "labels").where(_fold(4) != 2).select("doc_id", "toxic")
-    return score_toxicity(docs, train_toxicity_model(docs.join(labels, "doc_id"))).select(
+    return score_toxicity(docs, train_toxicity_model(docs, labels)).select(
         "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))

@@ -28,6 +28,8 @@ EDGE, BEGINNING = 0x2545F4914F6CDD1D, 0x1B03738712FAD5C9
 STEM_BYTES = 5
 #: The discount of a count: one, and so many standard errors.
 DISCOUNT, ERRORS = 1.0, 3.0
+#: Expressions in fewer texts are left to the backoff altogether.
+MIN_TEXTS = 3
 #: Texts of the shared backoff that are added to each count.
 SHARED_TEXTS = 2.0
 #: One labelled text in so many is held back from the counts, to fit the scale of the scores.
@@ -176,25 +178,33 @@ def _fit_scale(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(weights[0] / spread), float(weights[1])
 
 
-def train_toxicity_model(labelled: DataFrame, calibration: int = 5000) -> ToxicityModel:
-    """Learn from all of ``doc_id, text, toxic``, each different text of a label counting once.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, calibration: int = 5000) -> ToxicityModel:
+    """Learn from all ``doc_id, text`` that have a label in ``doc_id, toxic``; each different text of a label counts once.
 
     A fifth of the texts is kept out of the counts. At most ``calibration`` of them,
-    those with the least hashes, fit the scale of the scores. Rows with a null text
+    those with the least hashes, fit the scale of the scores. Rows with a null id, text
     or label are left out. Without texts of both labels all scores are equal.
     """
-    spark, folder = labelled.sparkSession, new_run_dir(labelled.sparkSession, "toxicity")
-    usable = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull())
-    texts = usable.groupBy(F.xxhash64("text").alias("hash"), F.col("toxic").cast("int").alias("toxic")).agg(
-        F.min("doc_id").alias("doc_id"), F.min("text").alias("text"))
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "toxicity")
+    usable = docs.where(F.col("text").isNotNull())
+    # Texts are chosen by their hashes. Read back from files, the choice has a known size, and texts are only
+    # shuffled for it if it is large.
+    (usable.select("doc_id", F.xxhash64("text").alias("hash")).join(labels.where(F.col("toxic").isNotNull()), "doc_id")
+     .groupBy("hash", F.col("toxic").cast("int").alias("toxic")).agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{folder}/texts"))
+    chosen = spark.read.parquet(f"{folder}/texts")
     held_back = F.pmod("hash", F.lit(HELD_BACK)) == 0
-    texts.where(~held_back).select("text", "toxic").mapInArrow(
+
+    def texts(rows: DataFrame) -> DataFrame:
+        found = usable.select("doc_id", "text").join(rows, "doc_id")
+        return found.where(F.xxhash64("text") == F.col("hash")).select("doc_id", "text", "toxic")
+
+    texts(chosen.where(~held_back)).select("text", "toxic").mapInArrow(
         _count_texts, "kind int, context long, last long, toxic long, texts long").groupBy("kind", "context", "last").agg(
-        F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")).write.parquet(f"{folder}/counts")
+        F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")).where(F.col("texts") >= MIN_TEXTS).write.parquet(f"{folder}/counts")
     _log_ratios(spark, folder).write.parquet(f"{folder}/ratios")
     model = ToxicityModel(spark.read.parquet(f"{folder}/ratios"))
 
-    sample = texts.where(held_back).orderBy("hash", "toxic").limit(calibration)
+    sample = texts(chosen.where(held_back).orderBy("hash", "toxic").limit(calibration))
     rated = _mean_ratios(sample, model.ratios).join(sample.select("doc_id", "toxic"), "doc_id").select("ratio", "toxic").toPandas()
     if rated["toxic"].nunique() == 2:
         model.slope, model.offset = _fit_scale(rated["ratio"].to_numpy(), rated["toxic"].to_numpy())

@@ -27,7 +27,8 @@ def _texts(n, seed):
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(-1, None, 1), (-2, "", 0), (-3, "river", None), (None, "stone", 0)]
-    return train_toxicity_model(spark.createDataFrame(_texts(1600, 1) + odd, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(_texts(1600, 1) + odd, "doc_id long, text string, toxic int")
+    return train_toxicity_model(labelled.drop("toxic"), labelled.drop("text"))
 
 
 def test_held_out_texts_are_told_apart(spark, model):
@@ -64,6 +65,6 @@ def test_shuffled_ratios_give_the_same_scores(spark, model, odd_docs, monkeypatc
 def test_empty_tables_and_one_label(spark, odd_docs, no_docs, model):
     assert score_toxicity(no_docs, model).count() == 0
     for labelled in (no_docs, odd_docs):
-        flat = train_toxicity_model(labelled.select("doc_id", "text", F.lit(0).alias("toxic")))
+        flat = train_toxicity_model(labelled, labelled.select("doc_id", F.lit(0).alias("toxic")))
         scored = score_toxicity(odd_docs, flat)
         assert scored.count() == odd_docs.count() and scored.select("toxicity").distinct().count() == 1
