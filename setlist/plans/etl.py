@@ -6,7 +6,7 @@ once and read back by the next, so lineage is cut at every stage and a lost
 executor never forces earlier shuffles to be recomputed; the table load, the
 CSV export and the stage audit read the written merged rows.
 
-Outputs go to a folder of ``output_dir`` named for the state of the input files.
+Outputs go to a folder of ``output_dir`` named for the job's version and the state of the input files.
 A rerun on the same inputs takes over each stage that is complete there and
 writes the others, so that a finished run isn't repeated and a stopped one is
 continued; both leave one complete copy. Changed inputs get a folder of their
@@ -32,6 +32,8 @@ from setlist.sources.csv import write_csv
 from setlist.sources.tables import Tables, table_path
 
 MATCHED = "_matched"
+#: Part of the output's name. Raise it whenever a stage would get other rows from the same inputs.
+VERSION = 2
 
 
 def _count(df: DataFrame, stage: str) -> DataFrame:
@@ -105,7 +107,7 @@ def _run(spark: SparkSession, tables_dir: str, output_dir: str, table: str | Non
     """Merged rows and audit table of the daily job."""
     t = Tables(spark, tables_dir)
     vocab = t.vocab
-    folder = f"{output_dir}/inputs-{_input_state(spark, tables_dir)}"
+    folder = f"{output_dir}/v{VERSION}-inputs-{_input_state(spark, tables_dir)}"
     seen: dict[str, Observation] = {}
     steps: dict[str, DataFrame] = {}
     gathered: dict[str, int] = {}
@@ -136,7 +138,7 @@ def _run(spark: SparkSession, tables_dir: str, output_dir: str, table: str | Non
 
     if table is not None:
         load_table_once(rows, table)
-    _complete(spark, folder, "export_csv", lambda path: write_csv(rows, path, quote_all=True))
+    _complete(spark, folder, "export_csv", lambda path: write_csv(rows, path))
     stored(lookup_error_rows(t.track_responses, t.artist_responses), "lookup_errors")
 
     steps |= {

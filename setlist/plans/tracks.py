@@ -42,10 +42,13 @@ def most_popular_versions(df: DataFrame) -> DataFrame:
 
 
 def with_genre_category(df: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Add ``genre_category``: exact, case-sensitive genre lookup, else ``Other``."""
+    """Add ``genre_category``: exact, case-sensitive genre lookup, else ``Other``.
+
+    A listed genre without a category keeps the null.
+    """
     genres = V.genre_map(vocab)
     joined = df.join(genres, df["track_genre"] == genres["term"], "left")
-    return joined.withColumn("genre_category", F.coalesce(F.col("grp"), F.lit("Other"))).drop(
+    return joined.withColumn("genre_category", F.when(F.col("term").isNull(), F.lit("Other")).otherwise(F.col("grp"))).drop(
         "term", "grp"
     )
 

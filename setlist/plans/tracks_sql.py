@@ -29,9 +29,10 @@ best AS (
   SELECT * FROM unique_id
   QUALIFY row_number() OVER (PARTITION BY track_name, artists ORDER BY popularity DESC, row_ord) = 1
 ),
-genres AS (SELECT term, arg_min(grp, pos) AS grp FROM vocab WHERE kind = 'genre' GROUP BY term)
+genres AS (SELECT term, grp FROM vocab WHERE kind = 'genre'
+  QUALIFY row_number() OVER (PARTITION BY term ORDER BY pos) = 1)
 SELECT row_ord, track_id, artists, album_name, track_name, popularity, explicit, danceability, energy,
-  coalesce(g.grp, 'Other') AS genre_category,
+  CASE WHEN g.term IS NULL THEN 'Other' ELSE g.grp END AS genre_category,
   CAST(floor(duration_ms / 60000) AS BIGINT) AS duration_minutes,
   CASE WHEN duration_ms < 150000 THEN 'Short' WHEN duration_ms <= 300000 THEN 'Medium' ELSE 'Long' END
     AS duration_label,

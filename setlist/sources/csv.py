@@ -8,9 +8,10 @@ so that text survives a round trip unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 # Stand-ins for an empty field and a quoted empty field while reading: single
 # private-use characters, which exports of real text do not contain.
@@ -21,19 +22,29 @@ _COMMON = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpa
            "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", quote_all: bool = False) -> None:
-    """Write part files with a header; text is quoted when needed, never trimmed.
+def _field(name: str) -> Column:
+    """The value as a CSV field, quoted if a reader could otherwise mistake it."""
+    text = F.col(f"`{name}`").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), F.lit("")).when(text.rlike(r'^$|^\s|\s$|[,"\r\n]'), quoted).otherwise(text)
 
-    Nulls are empty fields and empty strings are ``""``; booleans are
-    ``true``/``false`` and floats keep full round-trip precision. With
-    ``quote_all`` every field is quoted, also text that only has spaces around
-    it; use it for rows without nulls, which would be ``""`` as well.
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write part files that each start with a header line.
+
+    Nulls are empty fields. Text is never trimmed; it is quoted if it is empty,
+    has white space at an end, or holds a comma, quote or line break. Booleans
+    are ``true``/``false`` and floats keep full round-trip precision. Spark's own
+    writer quotes either all fields, nulls included, or no padded text.
     """
-    writer = df.write.mode(mode)
-    for k, v in {**_COMMON, "nullValue": "", "quoteAll": str(quote_all).lower(),
-                 "emptyValue": "" if quote_all else '""'}.items():
-        writer = writer.option(k, v)
-    writer.csv(path)
+    header = ",".join(df.columns)
+
+    def below_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([header])], ["value"])
+        yield from batches
+
+    lines = df.select(F.concat_ws(",", *[_field(c) for c in df.columns]).alias("value"))
+    lines.mapInArrow(below_header, "value string").write.mode(mode).text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:

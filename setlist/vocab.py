@@ -1,10 +1,9 @@
-"""The fixed lookup lists of the ``vocab`` table.
+"""The lookup lists of the ``vocab`` table.
 
-``vocab`` holds a small, fixed set of rows per kind (genres with their
-category, credit role words, classical categories, the four general-field
-categories and CSV null tokens). Lists that become regular expressions or
-``isin`` literals are fetched to the driver; each fetch is bounded by
-``MAX_TERMS`` so an oversized lookup fails loudly instead of bloating plans.
+``vocab`` holds the rows of several lists (genres with their category, credit
+role words, classical categories, the four general-field categories and CSV
+null tokens). Lists that become regular expressions or ``isin`` literals are
+fetched to the driver, each for itself; genres are joined and never fetched.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ import weakref
 
 from pyspark.sql import DataFrame, functions as F
 
-MAX_TERMS = 10_000
-
 GENRE = "genre"
 ROLE = "role"
 CLASSICAL = "classical"
@@ -30,22 +27,12 @@ def kind_rows(vocab: DataFrame, kind: str) -> DataFrame:
 _LISTS: "weakref.WeakKeyDictionary[DataFrame, dict[str, list[str]]]" = weakref.WeakKeyDictionary()
 
 
-def _lists(vocab: DataFrame) -> dict[str, list[str]]:
-    """All term lists of ``vocab`` in one bounded fetch, remembered per frame."""
-    if vocab not in _LISTS:
-        rows = vocab.select("kind", "pos", "term").limit(MAX_TERMS + 1).collect()
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"vocab has more than {MAX_TERMS} rows")
-        lists: dict[str, list[tuple[int, str]]] = {}
-        for r in rows:
-            lists.setdefault(r["kind"], []).append((r["pos"], r["term"]))
-        _LISTS[vocab] = {k: [t for _, t in sorted(v, key=lambda x: x[0])] for k, v in lists.items()}
-    return _LISTS[vocab]
-
-
 def terms(vocab: DataFrame, kind: str) -> list[str]:
-    """Terms of one kind in ``pos`` order (bounded driver fetch)."""
-    return list(_lists(vocab).get(kind, []))
+    """Terms of one kind in ``pos`` order, remembered per frame."""
+    lists = _LISTS.setdefault(vocab, {})
+    if kind not in lists:
+        lists[kind] = [r["term"] for r in kind_rows(vocab, kind).orderBy("pos").collect()]
+    return list(lists[kind])
 
 
 def genre_map(vocab: DataFrame) -> DataFrame:
