@@ -15,6 +15,7 @@ from setlist.operators import enrich as E
 from setlist.operators.topk import preview_rows, top_values
 from setlist.plans import awards as PA
 from setlist.plans import catalog as PC
+from setlist.plans import network
 from setlist.plans import reports as R
 from setlist.plans import tracks as PT
 from setlist.sources.tables import Tables
@@ -365,3 +366,58 @@ def top_individual_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def popularity_by_award_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracks, mean popularity and features of clean tracks by award outcome."""
     return R.popularity_by_award_outcome(merged(spark, tables_dir, matched_flag="matched"))
+
+
+# ---------------------------------------------------------------- artists, versions and similar tracks
+
+def _clean_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean tracks and clean awards, each with its input ``row_ord``."""
+    t = _t(spark, tables_dir)
+    return PT.clean_tracks(t.tracks, t.vocab, keep_row_ord=True), PA.clean_awards(t.awards, t.vocab, keep_row_ord=True)
+
+
+def similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten tracks that sound most like each clean track."""
+    from setlist.plans import similar
+    return similar.similar_tracks(PT.clean_features(_t(spark, tables_dir).tracks, similar.SOUND_FEATURES))
+
+
+def artist_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of artists credited together, with their number of common clean tracks."""
+    return network.collaborations(clean_tracks(spark, tables_dir))
+
+
+def artist_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each artist is in the network of collaborations."""
+    return network.influence(artist_collaborations(spark, tables_dir))
+
+
+def artist_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each artist's profile, with the time it was valid."""
+    return E.profile_history(E.artist_entries(_t(spark, tables_dir).artist_responses))
+
+
+def artist_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All artists of tracks, awards and profiles with their figures from each."""
+    profiles = E.latest_per_artist(E.artist_entries(_t(spark, tables_dir).artist_responses))
+    return PC.artist_directory(clean_tracks(spark, tables_dir), clean_awards(spark, tables_dir), profiles)
+
+
+def dropped_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every track row that the cleaning leaves out, with the reason and the row preferred to it."""
+    return PT.dropped_tracks(_t(spark, tables_dir).tracks)
+
+
+def check_award_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title matches between tracks and awards, and whether the artist agrees as well."""
+    return PC.check_award_matches(*_clean_sides(spark, tables_dir))
+
+
+def award_outcome_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre category, the share of clean tracks whose title won an award or was nominated."""
+    return PC.award_outcome_by_genre(*_clean_sides(spark, tables_dir))
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Track counts and means for all combinations of labels, with subtotals."""
+    return R.dashboard_cube(clean_tracks(spark, tables_dir))

@@ -8,7 +8,7 @@ aggregates over those tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from setlist.operators.dedup import assign_record_id
 from setlist.schemas import ARTIST_BODY
@@ -98,6 +98,29 @@ def latest_per_artist(entries: DataFrame, keep_fetched_at: bool = False) -> Data
     return agg.select("artist_id", *[F.col("_p")[c].alias(c) for c in fields])
 
 
+def profile_history(entries: DataFrame) -> DataFrame:
+    """Every version of each artist's profile with the time it was valid.
+
+    A version is a run of answers, ordered by ``fetched_at`` and ``request_id``,
+    that agree in all values; one that returns to earlier values is new. Repeated
+    deliveries of an answer count once. Answers of one artist are ordered in one
+    task; they are as many as the lookups made for that artist.
+    """
+    values = PROFILE_COLUMNS[1:]
+    answers = entries.groupBy("artist_id", "request_id").agg(
+        F.min_by(F.struct("fetched_at", *values), "entry_pos").alias("answer")).select("artist_id", "request_id", "answer.*")
+    in_order = Window.partitionBy("artist_id").orderBy("fetched_at", "request_id")
+    state = F.struct(*values)
+    starts = F.coalesce(~F.lag(state).over(in_order).eqNullSafe(state), F.lit(True))
+    runs = answers.withColumn("starts", starts.cast("long")).withColumn("version", F.sum("starts").over(in_order))
+    versions = runs.groupBy("artist_id", "version").agg(
+        *[F.first(c).alias(c) for c in values], F.min("fetched_at").alias("valid_from"), F.count("*").alias("answers"))
+    by_version = Window.partitionBy("artist_id").orderBy("version")
+    return versions.select(
+        "artist_id", "version", *values, "valid_from", F.lead("valid_from").over(by_version).alias("valid_to"), "answers",
+        (F.col("followers") - F.lag("followers").over(by_version)).alias("followers_gained"))
+
+
 def flatten_artist_profiles(artist_responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Artist profiles from the answers, restricted to ``ids`` when given."""
     entries = artist_entries(artist_responses)

@@ -217,6 +217,27 @@ def shares(df: DataFrame, column: str, count_name: str = "rows") -> DataFrame:
                          (F.lit(100.0) * F.col(count_name) / total).alias("pct"))
 
 
+CUBE_LABELS = ["genre_category", "duration_label", "popularity_tier", "inferred_mood"]
+
+
+def dashboard_cube(tracks_clean: DataFrame) -> DataFrame:
+    """Track counts and means for each combination of labels and all subtotals, which read ``All``.
+
+    Tracks are summed once per combination; the subtotals are made from these few
+    rows. A null label is a value of its own, told from a subtotal by its grouping.
+    """
+    means = ["popularity", "danceability", "energy"]
+    sums = tracks_clean.groupBy(*CUBE_LABELS).agg(
+        F.count("*").alias("tracks"), F.count_if("explicit").alias("explicit_tracks"), F.count_if("likely_live").alias("live_tracks"),
+        *[F.sum(c).alias(c) for c in means])
+    counts = ["tracks", "explicit_tracks", "live_tracks"]
+    cube = sums.cube(*CUBE_LABELS).agg(
+        *[F.grouping(c).alias(f"all_{c}") for c in CUBE_LABELS], *[F.sum(c).alias(c) for c in counts],
+        *[(F.sum(c) / F.sum("tracks")).alias(f"mean_{c}") for c in means])
+    labels = [F.when(F.col(f"all_{c}") == 1, F.lit("All")).otherwise(F.col(c)).alias(c) for c in CUBE_LABELS]
+    return cube.where("tracks > 0").select(*labels, *counts, *[f"mean_{c}" for c in means])
+
+
 def top_artists_by_followers(merged: DataFrame, k: int = 10) -> DataFrame:
     best = merged.where(F.col("followers") > 0).groupBy("artists").agg(F.max("followers").alias("followers"))
     order = [F.col("followers").desc(), F.col("artists").asc()]

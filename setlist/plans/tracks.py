@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from setlist import vocab as V
 from setlist.functions import features as X
-from setlist.operators.cleaning import drop_rows_any_null, require_columns
+from setlist.functions.text import is_missing
+from setlist.operators.cleaning import drop_rows_any_null, is_floating, require_columns
 from setlist.operators.dedup import best_per_key, first_per_key
 from setlist.schemas import TRACK_DATA_COLUMNS
 
@@ -88,6 +89,36 @@ def clean_tracks(tracks: DataFrame, vocab: DataFrame, keep_row_ord: bool = False
     return clean_from_unique_ids(unique_track_ids(needed), vocab, keep_row_ord)
 
 
+def dropped_tracks(tracks: DataFrame) -> DataFrame:
+    """``row_ord, track_id, reason, missing_columns, preferred_row_ord`` for each row that ``clean_tracks`` leaves out.
+
+    ``incomplete`` rows lack a value, ``repeated_id`` rows follow a complete row of
+    their id, and ``other_version`` rows lost to another row of the same title and
+    artists. The preferred row of a repeated id may be such a version itself.
+    """
+    missing = [F.when(is_missing(c, is_floating(tracks, c)), F.lit(c)) for c in TRACK_DATA_COLUMNS]
+    incomplete = tracks.select("row_ord", "track_id", F.lit("incomplete").alias("reason"), F.concat_ws(",", *missing).alias("missing_columns"),
+                               F.lit(None).cast("long").alias("preferred_row_ord")).where("missing_columns <> ''")
+    needed = complete_tracks(tracks).select("row_ord", "track_id", "track_name", "artists", "popularity")
+    first = needed.groupBy("track_id").agg(F.min("row_ord").alias("preferred_row_ord"))
+    versions = unique_track_ids(needed)
+    best = most_popular_versions(versions).select("track_name", "artists", F.col("row_ord").alias("preferred_row_ord"))
+
+    def losers(rows: DataFrame, reason: str) -> DataFrame:
+        return rows.where("row_ord <> preferred_row_ord").select(
+            "row_ord", "track_id", F.lit(reason).alias("reason"), F.lit(None).cast("string").alias("missing_columns"), "preferred_row_ord")
+
+    return (incomplete.unionByName(losers(needed.join(first, "track_id"), "repeated_id"))
+            .unionByName(losers(versions.join(best, ["track_name", "artists"]), "other_version")))
+
+
+def clean_features(tracks: DataFrame, features: list[str]) -> DataFrame:
+    """``row_ord, track_id`` and raw features of the rows that ``clean_tracks`` keeps."""
+    deciding = ["row_ord", "track_id", "track_name", "artists", "popularity"]
+    needed = complete_tracks(tracks).select(*deciding, *[c for c in features if c not in deciding])
+    return most_popular_versions(unique_track_ids(needed)).select("row_ord", "track_id", *features)
+
+
 def distinct_complete_tracks(tracks: DataFrame) -> DataFrame:
     """Complete rows with exact repeats (all data columns) removed."""
     return complete_tracks(tracks).select(*TRACK_DATA_COLUMNS).distinct()

@@ -41,7 +41,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
     def below_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([header])], ["value"])
-        yield from batches
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(batch.columns, ["value"])
 
     lines = df.select(F.concat_ws(",", *[_field(c) for c in df.columns]).alias("value"))
     lines.mapInArrow(below_header, "value string").write.mode(mode).text(path)

@@ -109,7 +109,7 @@ def test_loaded_columns_have_the_chosen_types_and_failures_leave_no_table(spark)
 
 
 def _complete_outputs(out, stage):
-    return [marker.parent for marker in Path(out).glob(f"inputs-*/{stage}*/_SUCCESS")]
+    return [marker.parent for marker in Path(out).glob(f"**inputs-*/{stage}*/_SUCCESS")]
 
 
 def test_daily_job_continues_after_a_stop_and_leaves_one_output(spark, sf001, odd, monkeypatch):
@@ -155,12 +155,13 @@ def test_audit_of_the_daily_job_counts_each_step(spark, sf001):
     assert audit["merged_matched"] == merged.where("title <> 'No Aplicable'").count()
 
 
-def test_quoting_all_keeps_padding_and_empty_text(spark, tmp_path):
-    df = spark.createDataFrame([(1, "  padded "), (2, "")], "n long, s string").coalesce(1)
-    write_csv(df, str(tmp_path / "out"), quote_all=True)
-    lines = [line for f in (tmp_path / "out").glob("part-*.csv") for line in f.read_text().splitlines()]
-    assert lines[1:] == ['"1","  padded "', '"2",""']
-    assert [r.s for r in read_csv(spark, str(tmp_path / "out"), df.schema).orderBy("n").collect()] == ["  padded ", ""]
+def test_csv_fields_are_quoted_only_when_they_must_be(spark, tmp_path):
+    texts = ["  padded ", "", None, "plain", 'a "b"', "a,b", "a\nb"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n long, s string").coalesce(1)
+    write_csv(df, str(tmp_path / "out"))
+    [text] = [f.read_text() for f in (tmp_path / "out").glob("part-*")]
+    assert text == 'n,s\n0,"  padded "\n1,""\n2,\n3,plain\n4,"a ""b"""\n5,"a,b"\n6,"a\nb"\n'
+    assert [r.s for r in read_csv(spark, str(tmp_path / "out"), df.schema).orderBy("n").collect()] == texts
 
 
 @pytest.mark.parametrize("table", ["tracks", "awards", "vocab", "track_responses", "artist_responses"])
