@@ -1,9 +1,8 @@
 """Phrases whose words stand together more often than chance would have it.
 
-Words are counted first. Phrases are then counted only where every word is
-frequent enough, as a phrase is never more frequent than its words. Tasks test
-words against a bit map of fixed size; a rare word that shares a frequent
-one's bit is merely counted in vain.
+Phrases are counted by length. A phrase is never more frequent than its parts,
+so longer ones are counted only where the shorter ones in them can be frequent,
+as bit maps of fixed size tell.
 """
 
 from __future__ import annotations
@@ -14,19 +13,18 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from setlist.llm.frequency_map import MAP_BITS, can_be_frequent, frequency_map
 from setlist.llm.phrase_trie import PhraseTrie
 from setlist.session import new_run_dir
 
 UNKNOWN_LANGUAGE = "und"
 #: Words and phrases that a task holds before it passes some on.
-MAX_HELD = 400_000
+MAX_HELD = 250_000
 #: Least number of phrases that are passed on together; most words begin only a few.
 BATCH = 20_000
-#: Bits of the map of frequent words (16 MB), and of each part that Spark builds.
-MAP_BITS, PART_BITS = 1 << 27, 1 << 15
 
 #: A-Z as a-z, tabs as spaces, and all that ends a piece as a line feed.
 END = b"\n"
@@ -50,8 +48,8 @@ def _batch(lang: str, counts: list[tuple[bytes, int]]) -> pa.RecordBatch:
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """The language of each text and its words, with ``END`` between pieces."""
     for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-            yield lang, list(filter(None, text.translate(_FOLDED).replace(END, b" \n ").split(b" ")))
+        for lang, text in zip(batch.column("lang"), batch.column("text").cast(pa.binary())):
+            yield lang.as_py(), list(filter(None, text.as_py().translate(_FOLDED).replace(END, b" \n ").split(b" ")))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,22 +69,17 @@ def _word_batches(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
             yield _batch(lang, list(own.items()))
 
 
-def _phrase_counter(frequent: bytes, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _hashed(phrase: Column) -> Column:
+    """What ``_phrase_counter`` makes of a phrase's words."""
+    return F.aggregate(F.split(phrase, " "), F.lit(0).cast("long"), lambda total, word: (31 * total + F.crc32(word)) % MAP_BITS)
+
+
+def _phrase_counter(frequent: bytes, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count phrases of ``size`` words whose parts of one word less can both be frequent."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(frequent, np.uint8)
         tries: dict[str, PhraseTrie] = {}
-        recent: dict[str, Counter] = {}
-        # Ends of pieces and rare words have no id; no phrase holds them.
-        ids: dict[bytes, int] = {END: -1}
-        words: list[bytes] = []
-
-        def into_tries() -> None:
-            for lang, counts in recent.items():
-                trie = tries.setdefault(lang, PhraseTrie())
-                for phrase, n in counts.items():
-                    if -1 not in phrase:
-                        trie.add(phrase, n)
-            recent.clear()
+        ids, words, checksums = {END: 0}, [END], [0]
 
         def spill(keep: int) -> Iterator[pa.RecordBatch]:
             for lang, trie in tries.items():
@@ -101,43 +94,33 @@ def _phrase_counter(frequent: bytes, longest: int) -> Callable[[Iterator[pa.Reco
 
         for lang, tokens in _tokens(batches):
             for word in set(tokens).difference(ids):
-                bit = crc32(word) % MAP_BITS
-                if bits[bit >> 3] >> (bit & 7) & 1:
-                    ids[word] = len(words)
-                    words.append(word)
-                else:
-                    ids[word] = -1
-            run = list(map(ids.__getitem__, tokens))
-            counts = recent.setdefault(lang, Counter())
-            for size in range(2, longest + 1):
-                counts.update(zip(*(run[k:] for k in range(size))))
-            if sum(map(len, recent.values())) > MAX_HELD // 4:
-                into_tries()
-                if sum(t.size for t in tries.values()) > MAX_HELD:
-                    yield from spill(MAX_HELD // 2)
-                if len(ids) > MAX_HELD:
-                    yield from spill(0)
-                    tries.clear()
-                    words.clear()
-                    ids = {END: -1}
-        into_tries()
+                ids[word] = len(words)
+                words.append(word)
+                checksums.append(crc32(word))
+            run = np.array([ids[word] for word in tokens], np.int64)
+            single = np.array([checksums[i] for i in run.tolist()], np.int64)
+            length = len(run) - size + 2
+            hashed, within = np.zeros(max(length, 0), np.int64), np.ones(max(length, 0), bool)
+            for k in range(size - 1):
+                hashed = (31 * hashed + single[k:k + length]) % MAP_BITS
+                within &= run[k:k + length] != 0
+            usable = within & can_be_frequent(bits, hashed)
+            at = np.flatnonzero(usable[:-1] & usable[1:])
+            trie = tries.setdefault(lang, PhraseTrie())
+            for phrase in zip(*(run[at + k].tolist() for k in range(size))):
+                trie.add(phrase)
+            if sum(t.size for t in tries.values()) > MAX_HELD:
+                yield from spill(MAX_HELD // 2)
+            if len(words) > MAX_HELD:
+                yield from spill(0)
+                tries.clear()
+                ids, checksums = {END: 0}, [0]
+                words[1:] = []
         yield from spill(0)
 
     return count
 
 
-def _frequent_map(words: DataFrame) -> bytes:
-    """A bit for each word's checksum. Its size is fixed, whatever the number of words."""
-    bit = F.crc32("phrase") % MAP_BITS
-    parts = words.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / PART_BITS).cast("long").alias("part")).agg(
-        F.expr(f"bitmap_construct_agg(bit % {PART_BITS})").alias("bits"))
-    whole = bytearray(MAP_BITS // 8)
-    for part in parts.toLocalIterator():
-        start = part["part"] * PART_BITS // 8
-        whole[start:start + PART_BITS // 8] = part["bits"]
-    return bytes(whole)
-
-
 def count_phrases(docs: DataFrame, min_count: int = 10, longest: int = 3) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``min_count`` times or more in a language, and all words' totals.
 
@@ -149,11 +132,13 @@ def count_phrases(docs: DataFrame, min_count: int = 10, longest: int = 3) -> tup
         F.col("text").isNotNull())
     texts.mapInArrow(_count_words, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    frequent = words.where(F.col("n") >= min_count)
-    counter = _phrase_counter(_frequent_map(frequent), longest)
-    phrases = texts.mapInArrow(counter, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    frequent.unionByName(phrases.where(F.col("n") >= min_count)).write.parquet(f"{folder}/counts")
-    return spark.read.parquet(f"{folder}/counts"), words.groupBy("lang").agg(F.sum("n").alias("n"))
+    words.where(F.col("n") >= min_count).write.parquet(f"{folder}/counts/size=1")
+    for size in range(2, longest + 1):
+        shorter = spark.read.parquet(f"{folder}/counts/size={size - 1}")
+        counter = _phrase_counter(frequency_map(shorter, _hashed(F.col("phrase"))), size)
+        texts.mapInArrow(counter, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
+            F.col("n") >= min_count).write.parquet(f"{folder}/counts/size={size}")
+    return spark.read.parquet(f"{folder}/counts").drop("size"), words.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _parts(first: int | str, size: int | str) -> str:
