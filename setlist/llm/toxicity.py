@@ -11,7 +11,7 @@ a table that is joined to the expressions of each document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setlist.llm.frequency_map import can_be_frequent, frequency_map
 from setlist.llm.textbytes import NOT_ALPHANUMERIC, RangeHash, slices, words
 from setlist.session import new_run_dir
 
 #: Stands before the first and after the last word of a text. Both numbers only have to differ from hashes.
 EDGE, BEGINNING = 0x2545F4914F6CDD1D, 0x1B03738712FAD5C9
+#: Kinds of expressions, and what turns their hashes into numbers that are not negative.
+BEGINNINGS, WORDS, PAIRS = range(3)
+MAX_HASH = (1 << 63) - 1
 #: Bytes of a word that stand for it where it is rare.
 STEM_BYTES = 5
 #: The discount of a count: one, and so many standard errors.
@@ -70,20 +74,42 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(new)
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of toxic and of other texts with each expression, by runs of texts."""
-    for batch in batches:
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        for rows, orders in _expressions(batch.column("text")):
-            for kind, (context, last) in enumerate(orders):
-                order, first = _runs(last, context, rows)
-                once = order[first]
-                order, first = _runs(last[once], context[once])
-                found = once[order]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), kind, np.int32)), pa.array(context[found[first]]), pa.array(last[found[first]]),
-                     pa.array(np.add.reduceat(toxic[rows[found]].astype(np.int64), first)),
-                     pa.array(np.diff(np.append(first, len(found))))], ["kind", "context", "last", "toxic", "texts"])
+def _count_texts(kinds: tuple[int, ...], frequent: bytes | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The number of toxic and of all texts with each expression of some kinds, by runs of texts.
+
+    With a map, only expressions of two frequent words are counted.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(frequent or b"", np.uint8)
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
+            for rows, orders in _expressions(batch.column("text")):
+                for kind in kinds:
+                    context, last = orders[kind]
+                    own = rows
+                    if frequent:
+                        both = can_be_frequent(bits, context & MAX_HASH) & can_be_frequent(bits, last & MAX_HASH)
+                        own, context, last = rows[both], context[both], last[both]
+                    if not len(own):
+                        continue
+                    order, first = _runs(last, context, own)
+                    once = order[first]
+                    order, first = _runs(last[once], context[once])
+                    found = once[order]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(first), kind, np.int32)), pa.array(context[found[first]]), pa.array(last[found[first]]),
+                         pa.array(np.add.reduceat(toxic[own[found]].astype(np.int64), first)),
+                         pa.array(np.diff(np.append(first, len(found))))], ["kind", "context", "last", "toxic", "texts"])
+    return count
+
+
+def _with_labels(labelled: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Leave out texts that have no label, as far as a map of the labelled ones tells."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = can_be_frequent(np.frombuffer(labelled, np.uint8), batch.column("hash").to_numpy() & MAX_HASH)
+            yield batch.filter(pa.array(known))
+    return keep
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +154,7 @@ def _log_ratios(spark: SparkSession, folder: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    total = counts(1).where(F.col("last") == EDGE).agg(F.sum("toxic"), F.sum("texts")).first()
+    total = counts(WORDS).where(F.col("last") == EDGE).agg(F.sum("toxic"), F.sum("texts")).first()
     toxic, texts = (value or 0 for value in total)
     if not 0 < toxic < texts:
         return spark.createDataFrame([(EDGE, 0.0)], "key long, ratio double")
@@ -137,14 +163,14 @@ def _log_ratios(spark: SparkSession, folder: str) -> DataFrame:
     def known(column: str) -> Column:
         return F.coalesce(F.col(column), F.lit(0.0))
 
-    stems = stored(counts(0).select(F.col("last").alias("stem"), _log_ratio(F.lit(0.0), prior).alias("ratio")).where("ratio <> 0"), "stems")
+    stems = stored(counts(BEGINNINGS).select(F.col("last").alias("stem"), _log_ratio(F.lit(0.0), prior).alias("ratio")).where("ratio <> 0"), "stems")
     words = stored(
-        counts(1).join(stems, F.col("context") == F.col("stem"), "left").select(
+        counts(WORDS).join(stems, F.col("context") == F.col("stem"), "left").select(
             F.col("last").alias("word"), known("ratio").alias("backoff"), _log_ratio(known("ratio"), prior).alias("ratio"))
         .where("ratio <> 0 OR backoff <> 0"), "words")
     before, word = (words.select(F.col("word").alias(name), F.col("ratio").alias(f"{name}_ratio")) for name in ("context", "last"))
     both = known("context_ratio") + known("last_ratio")
-    pairs = counts(2).join(before, "context", "left").join(word, "last", "left").select(
+    pairs = counts(PAIRS).join(before, "context", "left").join(word, "last", "left").select(
         _pair_key(F.col("context"), F.col("last")).alias("key"), (_log_ratio(both, prior) - both).alias("ratio"))
     return (stems.select(F.col("stem").alias("key"), "ratio")
             .unionByName(words.select(F.col("word").alias("key"), (F.col("ratio") - F.col("backoff")).alias("ratio")))
@@ -179,32 +205,37 @@ def _fit_scale(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, calibration: int = 5000) -> ToxicityModel:
-    """Learn from all ``doc_id, text`` that have a label in ``doc_id, toxic``; each different text of a label counts once.
+    """Learn from all ``doc_id, text`` that have a label in ``doc_id, toxic``. Copies under other ids count once.
 
     A fifth of the texts is kept out of the counts. At most ``calibration`` of them,
     those with the least hashes, fit the scale of the scores. Rows with a null id, text
     or label are left out. Without texts of both labels all scores are equal.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "toxicity")
-    usable = docs.where(F.col("text").isNotNull())
-    # Texts are chosen by their hashes. Read back from files, the choice has a known size, and texts are only
-    # shuffled for it if it is large.
-    (usable.select("doc_id", F.xxhash64("text").alias("hash")).join(labels.where(F.col("toxic").isNotNull()), "doc_id")
-     .groupBy("hash", F.col("toxic").cast("int").alias("toxic")).agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{folder}/texts"))
-    chosen = spark.read.parquet(f"{folder}/texts")
+    usable = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    # Texts are chosen by their hashes; then only chosen ones are shuffled, to meet their labels.
+    (usable.select("doc_id", "hash").join(labels.where(F.col("toxic").isNotNull()), "doc_id")
+     .groupBy("hash", F.col("toxic").cast("int").alias("toxic")).agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{folder}/chosen"))
+    chosen = spark.read.parquet(f"{folder}/chosen")
+    labelled = frequency_map(chosen, F.col("hash").bitwiseAND(F.lit(MAX_HASH)))
+    usable.mapInArrow(_with_labels(labelled), usable.schema).join(chosen, ["doc_id", "hash"]).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
     held_back = F.pmod("hash", F.lit(HELD_BACK)) == 0
+    counted = texts.where(~held_back).select("text", "toxic")
 
-    def texts(rows: DataFrame) -> DataFrame:
-        found = usable.select("doc_id", "text").join(rows, "doc_id")
-        return found.where(F.xxhash64("text") == F.col("hash")).select("doc_id", "text", "toxic")
+    def counts(count: Callable) -> DataFrame:
+        found = counted.mapInArrow(count, "kind int, context long, last long, toxic long, texts long")
+        return found.groupBy("kind", "context", "last").agg(
+            F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")).where(F.col("texts") >= MIN_TEXTS)
 
-    texts(chosen.where(~held_back)).select("text", "toxic").mapInArrow(
-        _count_texts, "kind int, context long, last long, toxic long, texts long").groupBy("kind", "context", "last").agg(
-        F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")).where(F.col("texts") >= MIN_TEXTS).write.parquet(f"{folder}/counts")
+    counts(_count_texts((BEGINNINGS, WORDS))).write.parquet(f"{folder}/counts/part=1")
+    words = spark.read.parquet(f"{folder}/counts/part=1").where(F.col("kind") == WORDS)
+    frequent = frequency_map(words, F.col("last").bitwiseAND(F.lit(MAX_HASH)))
+    counts(_count_texts((PAIRS,), frequent)).write.parquet(f"{folder}/counts/part=2")
     _log_ratios(spark, folder).write.parquet(f"{folder}/ratios")
     model = ToxicityModel(spark.read.parquet(f"{folder}/ratios"))
 
-    sample = texts(chosen.where(held_back).orderBy("hash", "toxic").limit(calibration))
+    sample = texts.where(held_back).orderBy("hash", "toxic").limit(calibration)
     rated = _mean_ratios(sample, model.ratios).join(sample.select("doc_id", "toxic"), "doc_id").select("ratio", "toxic").toPandas()
     if rated["toxic"].nunique() == 2:
         model.slope, model.offset = _fit_scale(rated["ratio"].to_numpy(), rated["toxic"].to_numpy())
