@@ -33,8 +33,10 @@ _BLOCKS = set("""address article aside blockquote body caption dd details div dl
     form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 _CONTENT = {"article", "main"}
 _FURNITURE = set("nav footer aside form head title button select dialog menu".split())
-#: Words of classes, ids and roles that mark furniture.
-_MARKS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
+#: Whole classes, ids and roles that mark furniture; ``share-enabled`` or ``no-sidebar`` don't. Those of
+#: comments go for all that is inside, the others not for an article or a page's main part.
+_COMMENTS = {"comment", "comments"}
+_MARKS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs complementary consent
     contentinfo cookie cookies dialog footer login menu modal nav navbar navigation newsletter notice notices popup promo
     related search share sidebar signup social sponsor sponsored subscribe widget""".split())
 #: Elements that end when one of the same kind begins.
@@ -45,19 +47,24 @@ _ENDS_PARAGRAPH = _BLOCKS - {"html", "body"}
 
 
 class _Element:
-    __slots__ = ("name", "dropped", "content", "parent", "hash")
+    __slots__ = ("name", "furniture", "marked", "content", "parent", "hash")
 
     def __init__(self, name: str, parent: _Element | None, attributes: str = ""):
         self.name, self.parent, self.hash = name, parent, xxhash.xxh64(name)
         self.content = name in _CONTENT or (parent is not None and parent.content)
-        self.dropped = (parent is not None and parent.dropped) or name in _FURNITURE
-        if name == "header" and not self.content:
-            self.dropped = True
-        if not self.dropped and attributes and name not in ("html", "body"):
+        self.furniture = ((parent is not None and parent.furniture) or name in _FURNITURE
+                          or (name == "header" and not self.content))
+        holds_article = name in _CONTENT and not parent.content
+        self.marked = parent is not None and parent.marked and not holds_article
+        if attributes and name not in ("html", "body"):
             for key, value in _ATTRIBUTE.findall(attributes):
-                key, value = key.lower(), value.strip("\"'").lower()
-                self.dropped |= (key == "hidden" or (key == "aria-hidden" and value == "true")
-                                 or not _MARKS.isdisjoint(re.split(r"[\s_-]+", value)))
+                key, names = key.lower(), set(value.strip("\"'").lower().split())
+                self.furniture |= key == "hidden" or (key == "aria-hidden" and "true" in names) or not _COMMENTS.isdisjoint(names)
+                self.marked |= not holds_article and not _MARKS.isdisjoint(names)
+
+    @property
+    def dropped(self) -> bool:
+        return self.furniture or self.marked
 
 
 def page_blocks(page: str) -> list[tuple[str, bool, list[_Element]]]:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from setlist.llm.columns import brought_back, set_aside
 from setlist.llm.column_transform import equal_windows
 from setlist.llm.textbytes import RangeHash, mix, slices
 
@@ -241,7 +242,8 @@ def remove_repeated_passages(docs: DataFrame, whole_characters: bool = False) ->
     Null texts are empty. Rows with equal ids never repeat each other, and rows
     with a null id count as the last ones.
     """
-    docs = docs.drop("kept_bytes", "removed", "group")
+    columns = docs.drop("kept_bytes", "removed").columns
+    docs = set_aside(docs.select(*[F.col(f"`{c}`") for c in columns]))
     names = docs.columns
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
@@ -256,4 +258,5 @@ def remove_repeated_passages(docs: DataFrame, whole_characters: bool = False) ->
     span = StructType([StructField("start", LongType()), StructField("end", LongType())])
     schema = StructType([*grouped.drop("group").schema, StructField("kept_bytes", BinaryType()),
                          StructField("removed", ArrayType(span))])
-    return by_group.cogroup(repeated.groupBy("group")).applyInArrow(_remover(names, whole_characters), schema)
+    removed = by_group.cogroup(repeated.groupBy("group")).applyInArrow(_remover(names, whole_characters), schema)
+    return removed.select(*brought_back(columns), "kept_bytes", "removed")

@@ -30,16 +30,17 @@ BEGINNINGS, WORDS, PAIRS = range(3)
 MAX_HASH = (1 << 63) - 1
 #: Bytes of a word that stand for it where it is rare.
 STEM_BYTES = 5
-#: The discount of a count: one, and so many standard errors.
-DISCOUNT, ERRORS = 1.0, 3.0
+#: The discount of a count: one, so many standard errors, and a share of what is expected. The share keeps
+#: slight differences between common words out, however many texts show them.
+DISCOUNT, ERRORS, SLIGHT = 1.0, 3.0, 0.5
 #: Expressions in fewer texts are left to the backoff altogether.
 MIN_TEXTS = 3
 #: Texts of the shared backoff that are added to each count.
 SHARED_TEXTS = 2.0
 #: One labelled text in so many is held back from the counts, to fit the scale of the scores.
 HELD_BACK = 5
-#: Ratios that are sent to all executors, of 16 bytes each. A larger table is joined by a shuffle.
-MAX_BROADCAST_RATIOS = 2_000_000
+#: Rows of up to three numbers that are sent to all executors. A larger table is joined by a shuffle.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass
@@ -139,7 +140,7 @@ def _log_ratio(backoff: Column, prior: float) -> Column:
     """
     share = 1 / (1 + F.exp(-(backoff + prior)))
     expected = F.col("texts") * share
-    beyond = F.abs(F.col("toxic") - expected) - ERRORS * F.sqrt(expected * (1 - share)) - DISCOUNT
+    beyond = F.abs(F.col("toxic") - expected) - ERRORS * F.sqrt(expected * (1 - share)) - SLIGHT * expected - DISCOUNT
     smoothed = (expected + F.signum(F.col("toxic") - expected) * beyond + SHARED_TEXTS * share) / (F.col("texts") + SHARED_TEXTS)
     return F.when(beyond > 0, F.log(smoothed / (1 - smoothed)) - prior).otherwise(backoff)
 
@@ -178,15 +179,17 @@ def _log_ratios(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(spark.createDataFrame([(EDGE, 0.0)], "key long, ratio double")))
 
 
+def _sent_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def _mean_ratios(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     """``doc_id, hash, texts, ratio``: the log-ratio by word of each text, and how many rows repeat it."""
     keys = docs.select("doc_id", F.xxhash64("text").alias("hash"), "text").mapInArrow(
         _count_keys, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, hash long, key long, n long, words long")
-    if ratios.count() <= MAX_BROADCAST_RATIOS:
-        ratios = F.broadcast(ratios)
     # Every text has the edge, so none is lost in the join.
     texts = F.sum(F.when(F.col("key") == EDGE, F.col("n")))
-    return keys.join(ratios, "key").groupBy("doc_id", "hash").agg(
+    return keys.join(_sent_if_small(ratios), "key").groupBy("doc_id", "hash").agg(
         texts.alias("texts"), (F.sum(F.col("ratio") * F.col("n")) / (texts * F.max("words"))).alias("ratio"))
 
 
@@ -218,7 +221,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, calibration: int =
      .groupBy("hash", F.col("toxic").cast("int").alias("toxic")).agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{folder}/chosen"))
     chosen = spark.read.parquet(f"{folder}/chosen")
     labelled = frequency_map(chosen, F.col("hash").bitwiseAND(F.lit(MAX_HASH)))
-    usable.mapInArrow(_with_labels(labelled), usable.schema).join(chosen, ["doc_id", "hash"]).write.parquet(f"{folder}/texts")
+    usable.mapInArrow(_with_labels(labelled), usable.schema).join(_sent_if_small(chosen), ["doc_id", "hash"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     held_back = F.pmod("hash", F.lit(HELD_BACK)) == 0
     counted = texts.where(~held_back).select("text", "toxic")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from setlist.llm import chat
+from setlist.llm import chat, html_text
 from setlist.llm.decontamination import common_subsequence, find_leaks
 from setlist.llm.html_text import extract_main_text, page_blocks
 from setlist.llm.language_id import identify_languages, train_language_model
@@ -175,3 +175,21 @@ def test_leaks_of_very_short_and_very_long_items(spark):
     leaks = {r.doc_id: {leak.item_id: leak.share for leak in r.leaks} for r in found.collect()}
     assert all(leaks[i].get(i) == 1 for i in items)
     assert not any(set(leaks[i]) - {2} for i in leaks if i >= 100)
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="layout no-sidebar"><article>{}</article></div>', '<article class="post share-enabled">{}</article>',
+    '<article><section class="related-work">{}</section></article>', '<div class="promo"><p>buy</p><main>{}</main></div>',
+    '<article>{}<div class="comments"><article>nice</article></div></article>',
+    '<main>{}</main><section id="comments"><article class="comment">nice</article></section>'])
+def test_class_names_count_as_a_whole_and_spare_the_article(page):
+    """Made-up pages whose names only resemble those of furniture, or whose article lies in furniture."""
+    assert html_text._own_text(page.format("<p>The text itself.</p>"), set()) == "The text itself."
+
+
+def test_what_a_site_repeats_is_removed_by_its_counts(spark):
+    strip = '<div class="strip">Call us today</div>'
+    pages = spark.createDataFrame([(k, f"http://a.b/{k}", f"<body>{strip}<div><p>Own text {k}</p></div></body>") for k in range(12)]
+                                  + [(99, "http://other.b/", f"<body>{strip}<p>Alone</p></body>")], "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in html_text.extract_main_text(pages).collect()}
+    assert texts == {k: f"Own text {k}" for k in range(12)} | {99: "Call us today\n\nAlone"}

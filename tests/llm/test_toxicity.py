@@ -58,7 +58,7 @@ def test_shuffled_ratios_give_the_same_scores(spark, model, odd_docs, monkeypatc
         rows = score_toxicity(odd_docs.unionByName(insulting), model).collect()
         return sorted((r.doc_id is None, r.doc_id or 0, round(r.toxicity, 9)) for r in rows)
     broadcast = scores()
-    monkeypatch.setattr(toxicity, "MAX_BROADCAST_RATIOS", 0)
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_ROWS", 0)
     assert scores() == broadcast and len(broadcast) > odd_docs.count() and len({score for *_, score in broadcast}) == 2
 
 
