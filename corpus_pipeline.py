@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setlist.llm.columns import brought_back, set_aside
 from setlist.llm.decontamination import find_leaks
 from setlist.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from setlist.llm.near_duplicates import near_duplicate_groups
@@ -34,6 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     # Read back from files, the table has a known size, and texts are only shuffled for it if it is large.
     folder = new_run_dir(spark, "repeated_ids")
     docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated")).write.parquet(folder)
+    columns, docs = docs.columns, set_aside(docs)
     ambiguous = F.coalesce("repeated", F.col("doc_id").isNull())
     # Keys from the text lie above ordinary ids, which so stay the first of their groups.
     from_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
@@ -42,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "text"))
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct()
     left = keyed.join(dropped, "key", "left_anti")
-    return left.where(~F.col("repeated")).unionByName(left.where("repeated").dropDuplicates(["key"])).select(*docs.columns)
+    return left.where(~F.col("repeated")).unionByName(left.where("repeated").dropDuplicates(["key"])).select(*brought_back(columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
     cut = remove_repeated_passages(docs, whole_characters=True).withColumn("text", F.col("kept_bytes").cast("string"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast("long"))
-    return cut.select(*docs.columns)
+    return cut.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
