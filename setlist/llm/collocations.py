@@ -7,21 +7,24 @@ as bit maps of fixed size tell.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from setlist.llm.frequency_map import MAP_BITS, can_be_frequent, frequency_map
 from setlist.llm.phrase_trie import PhraseTrie
+from setlist.llm.textbytes import slices
 from setlist.session import new_run_dir
 
 UNKNOWN_LANGUAGE = "und"
-#: Words and phrases that a task holds before it passes some on.
+#: Texts of so many bytes are split into words at a time; a longer text is split alone.
+RUN_BYTES = 1 << 22
+#: Words and phrases that a task holds between runs of texts before it passes some on.
 MAX_HELD = 250_000
 #: Least number of phrases that are passed on together; most words begin only a few.
 BATCH = 20_000
@@ -39,34 +42,33 @@ _COUNT_SCHEMA = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n",
 _COUNTS = "lang string, phrase string, n long"
 
 
-def _batch(lang: str, counts: list[tuple[bytes, int]]) -> pa.RecordBatch:
-    phrases, n = zip(*counts)
+def _batch(lang: str, phrases: pa.Array | Sequence[bytes], n: np.ndarray | Sequence[int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.repeat(lang, len(n)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())], schema=_COUNT_SCHEMA)
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """The language of each text and its words, with ``END`` between pieces."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    """Runs of texts of one language: the language, the distinct words, and which of them stand one after the other.
+
+    Pieces are set apart by -1.
+    """
     for batch in batches:
-        for lang, text in zip(batch.column("lang"), batch.column("text").cast(pa.binary())):
-            yield lang.as_py(), list(filter(None, text.as_py().translate(_FOLDED).replace(END, b" \n ").split(b" ")))
+        for lang in batch.column("lang").unique():
+            texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
+            for _, data, offsets in slices(texts, RUN_BYTES):
+                folded = np.insert(data, offsets[1:-1], END[0]).tobytes().translate(_FOLDED).replace(END, b" \n ")
+                found = pc.split_pattern(pa.array([folded], pa.large_binary()), b" ").values.dictionary_encode()
+                distinct, run = found.dictionary.cast(pa.binary()), found.indices.to_numpy().astype(np.int64)
+                nothing, end = (pc.index(distinct, pa.scalar(word, pa.binary())).as_py() for word in (b"", END))
+                run = run[run != nothing]
+                run[run == end] = -1
+                yield lang.as_py(), distinct, run
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, Counter] = {}
-    for lang, tokens in _tokens(batches):
-        counts.setdefault(lang, Counter()).update(tokens)
-        if sum(map(len, counts.values())) > MAX_HELD:
-            yield from _word_batches(counts)
-            counts = {}
-    yield from _word_batches(counts)
-
-
-def _word_batches(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-    for lang, own in counts.items():
-        del own[END]
-        if own:
-            yield _batch(lang, list(own.items()))
+    for lang, distinct, run in _runs(batches):
+        n = np.bincount(run[run >= 0], minlength=len(distinct))
+        yield _batch(lang, distinct.filter(pa.array(n > 0)), n[n > 0])
 
 
 def _hashed(phrase: Column) -> Column:
@@ -75,47 +77,55 @@ def _hashed(phrase: Column) -> Column:
 
 
 def _phrase_counter(frequent: bytes, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count phrases of ``size`` words whose parts of one word less can both be frequent."""
+    """Count phrases of ``size`` words whose parts of one word less can both be frequent.
+
+    Equal phrases of a run of texts are counted together before they reach the trie.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(frequent, np.uint8)
         tries: dict[str, PhraseTrie] = {}
-        ids, words, checksums = {END: 0}, [END], [0]
+        ids: dict[bytes, int] = {}
 
         def spill(keep: int) -> Iterator[pa.RecordBatch]:
+            words = list(ids)
             for lang, trie in tries.items():
-                runs: list[tuple[bytes, int]] = []
-                for run in trie.spill(keep // len(tries), words):
-                    runs += run
-                    if len(runs) > BATCH:
-                        yield _batch(lang, runs)
-                        runs = []
-                if runs:
-                    yield _batch(lang, runs)
-
-        for lang, tokens in _tokens(batches):
-            for word in set(tokens).difference(ids):
-                ids[word] = len(words)
-                words.append(word)
-                checksums.append(crc32(word))
-            run = np.array([ids[word] for word in tokens], np.int64)
-            single = np.array([checksums[i] for i in run.tolist()], np.int64)
-            length = len(run) - size + 2
-            hashed, within = np.zeros(max(length, 0), np.int64), np.ones(max(length, 0), bool)
+                counts: list[tuple[bytes, int]] = []
+                for subtree in trie.spill(keep // len(tries), words):
+                    counts += subtree
+                    if len(counts) > BATCH:
+                        yield _batch(lang, *zip(*counts))
+                        counts = []
+                if counts:
+                    yield _batch(lang, *zip(*counts))
+
+        for lang, distinct, run in _runs(batches):
+            words = distinct.to_pylist()
+            single = np.array([crc32(word) for word in words], np.int64)[run]
+            length = max(len(run) - size + 2, 0)
+            hashed, within = np.zeros(length, np.int64), np.ones(length, bool)
             for k in range(size - 1):
                 hashed = (31 * hashed + single[k:k + length]) % MAP_BITS
-                within &= run[k:k + length] != 0
+                within &= run[k:k + length] >= 0
             usable = within & can_be_frequent(bits, hashed)
             at = np.flatnonzero(usable[:-1] & usable[1:])
+            if not len(at):
+                continue
+            same = run[at]
+            for k in range(1, size):
+                _, first, same, n = np.unique(same * len(words) + run[at + k], return_index=True, return_inverse=True, return_counts=True)
+            phrases = run[at[first][:, None] + np.arange(size)]
+            own = np.zeros(len(words), np.int64)
+            for i in np.unique(phrases).tolist():
+                own[i] = ids.setdefault(words[i], len(ids))
             trie = tries.setdefault(lang, PhraseTrie())
-            for phrase in zip(*(run[at + k].tolist() for k in range(size))):
-                trie.add(phrase)
+            for phrase, times in zip(zip(*own[phrases].T.tolist()), n.tolist()):
+                trie.add(phrase, times)
             if sum(t.size for t in tries.values()) > MAX_HELD:
                 yield from spill(MAX_HELD // 2)
-            if len(words) > MAX_HELD:
+            if len(ids) > MAX_HELD:
                 yield from spill(0)
                 tries.clear()
-                ids, checksums = {END: 0}, [0]
-                words[1:] = []
+                ids.clear()
         yield from spill(0)
 
     return count
