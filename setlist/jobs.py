@@ -15,7 +15,7 @@ from setlist.operators import enrich as E
 from setlist.operators.topk import preview_rows, top_values
 from setlist.plans import awards as PA
 from setlist.plans import catalog as PC
-from setlist.plans import network
+from setlist.plans import drivers, misspellings, network, songs
 from setlist.plans import reports as R
 from setlist.plans import tracks as PT
 from setlist.sources.tables import Tables
@@ -421,3 +421,32 @@ def award_outcome_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Track counts and means for all combinations of labels, with subtotals."""
     return R.dashboard_cube(clean_tracks(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- songs
+
+def song_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The song that each clean track is a version of, and the song's most popular version."""
+    return songs.song_versions(clean_tracks(spark, tables_dir))
+
+
+def catalog_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per clean track with its artists and awards nested inside."""
+    profiles = E.latest_per_artist(E.artist_entries(_t(spark, tables_dir).artist_responses))
+    return songs.catalog_documents(*_clean_sides(spark, tables_dir), profiles)
+
+
+def suggest_genre_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A genre category for each clean track that has none of its own."""
+    t = _t(spark, tables_dir)
+    return songs.suggest_genre_category(t.tracks, PT.clean_tracks(t.tracks, t.vocab), t.vocab)
+
+
+def misspelt_award_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award nominees that miss a track title by a few characters."""
+    return misspellings.misspelt_award_titles(clean_tracks(spark, tables_dir), clean_awards(spark, tables_dir))
+
+
+def popularity_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How popularity changes with each audio feature while the others stay the same."""
+    return drivers.popularity_drivers(PT.clean_features(_t(spark, tables_dir).tracks, [*drivers.AUDIO_FEATURES, "popularity"]))
