@@ -23,9 +23,9 @@ from setlist.session import new_run_dir
 
 UNKNOWN_LANGUAGE = "und"
 #: Texts of so many bytes are split into words at a time; a longer text is split alone.
-RUN_BYTES = 1 << 22
+RUN_BYTES = 1 << 20
 #: Words and phrases that a task holds between runs of texts before it passes some on.
-MAX_HELD = 250_000
+MAX_HELD = 100_000
 #: Least number of phrases that are passed on together; most words begin only a few.
 BATCH = 20_000
 
