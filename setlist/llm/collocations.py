@@ -1,8 +1,9 @@
 """Phrases whose words stand together more often than chance would have it.
 
-Phrases are counted by length. A phrase is never more frequent than its parts,
-so longer ones are counted only where the shorter ones in them can be frequent,
-as bit maps of fixed size tell.
+Phrases are counted by length, in two steps. Most phrases are rare, so their
+hashes are counted first, and only phrases with a frequent hash are then counted
+as text. A phrase is never more frequent than its parts, so longer ones count only
+where the shorter ones in them can be frequent. Bit maps of fixed size tell both.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from setlist.llm.frequency_map import MAP_BITS, can_be_frequent, frequency_map
+from setlist.llm.frequency_map import can_be_frequent, frequency_map
 from setlist.llm.phrase_trie import PhraseTrie
 from setlist.llm.textbytes import slices
 from setlist.session import new_run_dir
@@ -29,6 +30,9 @@ MAX_HELD = 100_000
 #: Least number of phrases that are passed on together; most words begin only a few.
 BATCH = 20_000
 
+#: An odd number that mixes the words of a phrase into its hash, and the bits that keep hashes from being negative.
+MULTIPLIER, MAX_HASH = np.uint64(0x9E3779B97F4A7C15), np.uint64((1 << 63) - 1)
+
 #: A-Z as a-z, tabs as spaces, and all that ends a piece as a line feed.
 END = b"\n"
 _FOLDED = bytearray(range(256))
@@ -71,13 +75,33 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(lang, distinct.filter(pa.array(n > 0)), n[n > 0])
 
 
-def _hashed(phrase: Column) -> Column:
-    """What ``_phrase_counter`` makes of a phrase's words."""
-    return F.aggregate(F.split(phrase, " "), F.lit(0).cast("long"), lambda total, word: (31 * total + F.crc32(word)) % MAP_BITS)
+def _hashes(words: list[bytes], run: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the ``size`` words from each place on, and whether they lie within a piece. A word's hash is its CRC-32."""
+    single = np.array([crc32(word) for word in words], np.uint64)[run]
+    length = max(len(run) - size + 1, 0)
+    hashed, within = np.zeros(length, np.uint64), np.ones(length, bool)
+    for k in range(size):
+        hashed = hashed * MULTIPLIER + single[k:k + length]
+        within &= run[k:k + length] >= 0
+    return (hashed & MAX_HASH).astype(np.int64), within
+
+
+def _hash_counter(frequent: bytes, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the hashes of phrases of ``size`` words whose parts of one word less can both be frequent."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(frequent, np.uint8)
+        for _, distinct, run in _runs(batches):
+            words = distinct.to_pylist()
+            parts, within = _hashes(words, run, size - 1)
+            usable = within & can_be_frequent(bits, parts)
+            hashed, n = np.unique(_hashes(words, run, size)[0][usable[:-1] & usable[1:]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashed), pa.array(n)], ["hash", "n"])
+
+    return count
 
 
 def _phrase_counter(frequent: bytes, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count phrases of ``size`` words whose parts of one word less can both be frequent.
+    """Count phrases of ``size`` words that can be frequent.
 
     Equal phrases of a run of texts are counted together before they reach the trie.
     """
@@ -100,14 +124,8 @@ def _phrase_counter(frequent: bytes, size: int) -> Callable[[Iterator[pa.RecordB
 
         for lang, distinct, run in _runs(batches):
             words = distinct.to_pylist()
-            single = np.array([crc32(word) for word in words], np.int64)[run]
-            length = max(len(run) - size + 2, 0)
-            hashed, within = np.zeros(length, np.int64), np.ones(length, bool)
-            for k in range(size - 1):
-                hashed = (31 * hashed + single[k:k + length]) % MAP_BITS
-                within &= run[k:k + length] >= 0
-            usable = within & can_be_frequent(bits, hashed)
-            at = np.flatnonzero(usable[:-1] & usable[1:])
+            hashed, within = _hashes(words, run, size)
+            at = np.flatnonzero(within & can_be_frequent(bits, hashed))
             if not len(at):
                 continue
             same = run[at]
@@ -143,10 +161,11 @@ def count_phrases(docs: DataFrame, min_count: int = 10, longest: int = 3) -> tup
     texts.mapInArrow(_count_words, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     words.where(F.col("n") >= min_count).write.parquet(f"{folder}/counts/size=1")
+    frequent = frequency_map(words.where(F.col("n") >= min_count), F.crc32("phrase"))
     for size in range(2, longest + 1):
-        shorter = spark.read.parquet(f"{folder}/counts/size={size - 1}")
-        counter = _phrase_counter(frequency_map(shorter, _hashed(F.col("phrase"))), size)
-        texts.mapInArrow(counter, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
+        hashes = texts.mapInArrow(_hash_counter(frequent, size), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        frequent = frequency_map(hashes.where(F.col("n") >= min_count), F.col("hash"))
+        texts.mapInArrow(_phrase_counter(frequent, size), _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
             F.col("n") >= min_count).write.parquet(f"{folder}/counts/size={size}")
     return spark.read.parquet(f"{folder}/counts").drop("size"), words.groupBy("lang").agg(F.sum("n").alias("n"))
 
