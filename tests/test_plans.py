@@ -58,3 +58,9 @@ def test_scan_reads_only_needed_columns(spark, tables):
     names = {field.split(":")[0] for field in schema.split(",")}
     assert names <= {"category", "nominee", "artist", "row_ord"}, names
     assert "PushedFilters: [IsNotNull(nominee), IsNull(artist)" in plan
+
+
+def test_misspelt_titles_never_broadcast_segments(spark, tables):
+    plan = _plan(jobs.misspelt_award_titles(spark, tables))
+    keys = re.findall(r"(\w+Join) \[title_length", plan)
+    assert keys == ["SortMergeJoin"], keys
