@@ -15,12 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from setlist.operators import enrich as E
 from setlist.operators.dedup import best_per_key as batch_best_per_key
 from setlist.plans import tracks as PT
-from setlist.schemas import ARTIST_RESPONSES, TRACK_DATA_COLUMNS, TRACK_RESPONSES, TRACKS
+from setlist.schemas import ARTIST_RESPONSES, TRACK_RESPONSES, TRACKS
 from setlist.streaming import state
 
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
-    """A stream over the Parquet files landing under ``path`` (oldest first)."""
+    """A stream over the Parquet files landing under ``path`` (oldest first).
+
+    With ``files_per_batch=None`` a micro-batch takes all files that have landed, as
+    it must when several files written at once hold rows whose order matters.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -120,6 +124,9 @@ def read_lookup_status_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clean tracks
 
+CLEAN_LOG = T.StructType([TRACKS[c] for c in PT.CLEAN_INPUTS])
+
+
 def start_clean_tracks(tracks: DataFrame, sink: str, checkpoint: str, trigger_once: bool = True) -> list[StreamingQuery]:
     """Maintain the clean tracks incrementally, as two chained exactly-once logs.
 
@@ -129,19 +136,19 @@ def start_clean_tracks(tracks: DataFrame, sink: str, checkpoint: str, trigger_on
     when it replaces the stored one. Start again with ``trigger_once`` after
     new files land; the second query picks up what the first wrote.
     """
-    first = state.first_per_key(PT.complete_tracks(tracks), ["track_id"], "row_ord")
+    first = state.first_per_key(PT.complete_tracks(tracks).select(*PT.CLEAN_INPUTS), ["track_id"], "row_ord")
     q1 = _write(first, f"{sink}/unique_ids", f"{checkpoint}/unique_ids", trigger_once)
     return [q1]
 
 
 def start_clean_tracks_best(spark: SparkSession, sink: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    survivors = spark.readStream.schema(TRACKS).parquet(f"{sink}/unique_ids")
+    survivors = spark.readStream.schema(CLEAN_LOG).parquet(f"{sink}/unique_ids")
     best = state.best_per_key(survivors, ["track_name", "artists"], [("popularity", True), ("row_ord", False)])
     return _write(best, f"{sink}/best", f"{checkpoint}/best", trigger_once)
 
 
 def read_clean_tracks(spark: SparkSession, sink: str, vocab: DataFrame, keep_row_ord: bool = False) -> DataFrame:
-    log = spark.read.schema(TRACKS).parquet(f"{sink}/best")
+    log = spark.read.schema(CLEAN_LOG).parquet(f"{sink}/best")
     current = batch_best_per_key(log, ["track_name", "artists"], "popularity")
     out = PT.derive_features(PT.with_genre_category(current, vocab))
     return out.select(*(["row_ord"] if keep_row_ord else []), *PT.CLEAN_COLUMNS)

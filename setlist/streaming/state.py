@@ -1,63 +1,66 @@
 """Keyed state for streams: first row per key, and best row per key.
 
-Both run as ``applyInPandasWithState``: Spark hash-partitions the stream by
-key and hands each key's rows of a micro-batch to the function together
-with the key's stored state. The functions emit a row only when it changes
-the answer, so downstream logs stay small.
+A function call costs far more than a row, and most keys have few rows, so keys
+are dealt to a fixed number of buckets. ``applyInPandasWithState`` hands all rows
+of a bucket in a micro-batch to one call, with what is stored of the bucket's
+keys. The functions emit a row only when it changes the answer, so downstream
+logs stay small.
 """
 
 from __future__ import annotations
 
+import io
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, types as T
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Ship these functions to Python workers by value, so workers need only
 # pandas and pyspark, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Parts that the keys are dealt to. A stream keeps the number it was started with.
+BUCKETS = 1024
 
-def _best_row(pdfs: Iterator[pd.DataFrame], rank: Sequence[str], ascending: Sequence[bool]) -> pd.DataFrame | None:
-    best = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        if len(pdf) == 1:
-            top = pdf
-        else:
-            top = pdf.sort_values(list(rank), ascending=list(ascending), kind="mergesort").head(1)
-        if best is None:
-            best = top
-        else:
-            both = pd.concat([best, top]).sort_values(list(rank), ascending=list(ascending), kind="mergesort")
-            best = both.head(1)
-    return best
+
+def _changed_rows(stream: DataFrame, keys: Sequence[str], held: Sequence[str],
+                  ordered: Callable[[pd.DataFrame | None, pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """The rows that become the stored one of their key.
+
+    ``held`` are the columns to store. ``ordered`` puts the stored and the new rows
+    in one order, in which the first row of each key wins.
+    """
+    columns, keys, held = stream.columns, list(keys), list(held)
+
+    def fn(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(pdfs), ignore_index=True)[columns]
+        stored = pd.read_feather(io.BytesIO(state.get[0])) if state.exists else None
+        if stored is not None:
+            stored.index = range(-len(stored), 0)
+        winners = ordered(stored, rows[held]).drop_duplicates(keys)
+        new = winners.index[winners.index >= 0]
+        if len(new):
+            kept = io.BytesIO()
+            winners.reset_index(drop=True).to_feather(kept, compression="zstd")
+            state.update((kept.getvalue(),))
+            yield rows.loc[new]
+
+    return stream.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))).groupBy("_bucket").applyInPandasWithState(
+        fn, stream.schema, "stored BINARY", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def first_per_key(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Emit, once per key, its row with the lowest ``order`` (order must be
     non-null); later rows of a key already emitted are dropped. Batches are
     expected in ``order`` order, as when landing files follow the input."""
-    schema = stream.schema
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        best = _best_row(pdfs, [order], [True])
-        if best is not None:
-            state.update((int(best[order].iloc[0]),))
-            yield best
-
-    state_schema = T.StructType([T.StructField("first", T.LongType(), False)])
-    return stream.groupBy(*keys).applyInPandasWithState(
-        fn, schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+    def ordered(stored: pd.DataFrame | None, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([stored, rows.sort_values(order)])
+
+    return _changed_rows(stream, keys, [*keys, order], ordered)
 
 
 def best_per_key(stream: DataFrame, keys: Sequence[str], rank: Sequence[tuple[str, bool]]) -> DataFrame:
@@ -67,36 +70,9 @@ def best_per_key(stream: DataFrame, keys: Sequence[str], rank: Sequence[tuple[st
     the ranking columns must be non-null numbers or timestamps. The last
     emitted row of each key is its best row over the whole stream.
     """
-    schema = stream.schema
-    cols = [c for c, _ in rank]
-    ascending = [not hi for _, hi in rank]
-    kinds = {f.name: f.dataType for f in schema.fields}
-
-    def as_number(v, name):
-        if isinstance(kinds[name], T.TimestampType):
-            return pd.Timestamp(v).value
-        return float(v) if isinstance(kinds[name], (T.DoubleType, T.FloatType)) else int(v)
-
-    def better(candidate, stored) -> bool:
-        for (c, hi), s in zip(rank, stored):
-            v = as_number(candidate[c].iloc[0], c)
-            if v != s:
-                return (v > s) if hi else (v < s)
-        return False
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = _best_row(pdfs, cols, ascending)
-        if best is None:
-            return
-        if state.exists and not better(best, state.get):
-            return
-        state.update(tuple(as_number(best[c].iloc[0], c) for c in cols))
-        yield best
-
-    state_schema = T.StructType(
-        [T.StructField(c, T.DoubleType() if isinstance(kinds[c], (T.DoubleType, T.FloatType)) else T.LongType(), False)
-         for c in cols]
-    )
-    return stream.groupBy(*keys).applyInPandasWithState(
-        fn, schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+    by, ascending = [c for c, _ in rank], [not higher for _, higher in rank]
+
+    def ordered(stored: pd.DataFrame | None, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([stored, rows]).sort_values(by, ascending=ascending, kind="stable")
+
+    return _changed_rows(stream, keys, [*keys, *by], ordered)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from setlist.operators.enrich import distinct_track_ids
 from setlist.plans.tracks import clean_tracks
 from setlist.schemas import TRACK_RESPONSES, TRACKS, VOCAB
 from setlist.streaming import jobs as S
+from setlist.streaming.state import BUCKETS, best_per_key, first_per_key
 
 
 def _land(df, folder, i):
@@ -55,3 +57,23 @@ def test_dedup_keeps_late_rows_and_drops_redeliveries(spark):
     S.run_until_idle(S.start_dedup_responses(S.read_landing(spark, landing, TRACK_RESPONSES), f"{base}/out", f"{base}/ck"))
     got = sorted(r.request_id for r in S.read_responses(spark, f"{base}/out").collect())
     assert got == [1, 2, 3]
+
+
+def test_state_is_kept_by_bucket_and_only_winners_are_emitted(spark):
+    base = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    landing, seen = os.path.join(base, "landing"), []
+    schema = "key STRING, score BIGINT, n BIGINT"
+    for i, rows in enumerate(([(f"k{k}", k % 7, n) for k in range(3000) for n in (2, 1)],
+                              [("k0", 0, 0), ("k1", 1, 5), ("k2", 9, 5), ("k2", 8, 4), ("new", 1, 3), (None, 1, 3), (None, 1, 4)],
+                              [(None, 1, 3), ("k2", 9, 5)])):
+        _land(spark.createDataFrame(rows, schema), landing, i)
+        stream = spark.readStream.schema(schema).parquet(landing).select("key", "score", "n")
+        for name, df in (("best", best_per_key(stream, ["key"], [("score", True), ("n", False)])), ("first", first_per_key(stream, ["key"], "n"))):
+            query = S._write(df, f"{base}/{name}", f"{base}/ck-{name}", True)
+            S.run_until_idle(query)
+            seen += [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert 0 < max(seen) <= BUCKETS
+    start = [(f"k{k}", k % 7, 1) for k in range(3000)]
+    best, first = (Counter(map(tuple, spark.read.parquet(f"{base}/{name}").collect())) for name in ("best", "first"))
+    assert best == Counter([*start, ("k0", 0, 0), ("k2", 9, 5), ("new", 1, 3), (None, 1, 3)])
+    assert first == Counter([*start, ("new", 1, 3), (None, 1, 3)])
