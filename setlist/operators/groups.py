@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from setlist.session import new_run_dir
 
 
+def shared_groups(members: DataFrame, group: list[str]) -> DataFrame:
+    """The members of groups that have more than one; the others link nothing. ``members`` has no repeats."""
+    return members.withColumn("_size", F.count("*").over(Window.partitionBy(*group))).where("_size > 1").drop("_size")
+
+
 def linked_items(members: DataFrame, item: str, group: list[str]) -> DataFrame:
     """``(item, least)``: the least item that each one reaches through common groups.
 

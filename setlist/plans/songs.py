@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from setlist import vocab as V
 from setlist.functions.text import normalize_key, strip_ws
-from setlist.operators.groups import linked_items
+from setlist.operators.groups import linked_items, shared_groups
 from setlist.operators.joins import followers_by_name
 from setlist.plans.network import credited_names
+from setlist.session import new_run_dir
 
 #: What follows a song's own title: a remark in brackets or after a dash.
 VERSION_REMARK = r"(?s)(\(| - ).*"
@@ -23,14 +24,21 @@ def base_title(title: str) -> Column:
 
 def song_versions(tracks_clean: DataFrame) -> DataFrame:
     """``track_id, song_id, versions, main_track_id``: tracks of one base title that share artists, also through other tracks."""
+    spark, folder = tracks_clean.sparkSession, new_run_dir(tracks_clean.sparkSession, "songs")
+    tracks_clean.select("track_id", "popularity", "track_name", "artists").write.parquet(f"{folder}/tracks")
+    tracks = spark.read.parquet(f"{folder}/tracks")
     names = F.array_distinct(F.transform(F.split("artists", ";"), normalize_key))
-    credits = tracks_clean.select("track_id", base_title("track_name").alias("title"), F.explode(names).alias("name")).where("name <> ''")
-    songs = linked_items(credits, "track_id", ["title", "name"])
-    tracks = tracks_clean.select("track_id", "popularity").join(songs, "track_id", "left").select(
-        "track_id", "popularity", F.coalesce("least", "track_id").alias("song_id"))
-    figures = tracks.groupBy("song_id").agg(
+    credits = tracks.select("track_id", base_title("track_name").alias("title"), F.explode(names).alias("name")).where("name <> ''")
+    songs = linked_items(shared_groups(credits, ["title", "name"]), "track_id", ["title", "name"])
+
+    # Most tracks are the only version of their song and need no figures of others.
+    linked = tracks.select("track_id", "popularity").join(songs.withColumnRenamed("least", "song_id"), "track_id")
+    figures = linked.groupBy("song_id").agg(
         F.count("*").alias("versions"), F.min_by("track_id", F.struct(-F.col("popularity"), "track_id")).alias("main_track_id"))
-    return tracks.join(figures, "song_id").select("track_id", "song_id", "versions", "main_track_id")
+    found = linked.select("track_id", "song_id").join(figures, "song_id")
+    return tracks.select("track_id").join(found, "track_id", "left").select(
+        "track_id", F.coalesce("song_id", "track_id").alias("song_id"), F.coalesce("versions", F.lit(1).cast("long")).alias("versions"),
+        F.coalesce("main_track_id", "track_id").alias("main_track_id"))
 
 
 def catalog_documents(tracks_clean: DataFrame, awards_clean: DataFrame, profiles: DataFrame) -> DataFrame:
