@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
@@ -419,13 +420,13 @@ def column_profile(df: DataFrame, table_name: str | None = None, distinct: bool
     adds exact distinct non-missing counts; ``longest`` the longest text
     length in characters (text columns only). One wide aggregate, then an
     unpivot; ``table_rows`` and ``table_columns`` repeat the table shape.
+    Distinct values are counted column by column: in one aggregate, each value
+    would take the room of a whole row in memory and in the shuffle.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in df.columns:
         miss = is_missing(c, is_floating(df, c))
         aggs.append(F.count(F.when(~miss, F.lit(1))).alias(f"{c}__nn"))
-        if distinct:
-            aggs.append(F.count_distinct(F.when(~miss, F.col(c))).alias(f"{c}__d"))
         if longest:
             if isinstance(df.schema[c].dataType, T.StringType):
                 aggs.append(F.max(F.length(c)).cast("bigint").alias(f"{c}__len"))
@@ -441,14 +442,16 @@ def column_profile(df: DataFrame, table_name: str | None = None, distinct: bool
             F.col(f"{f.name}__nn").cast("bigint").alias("non_null"),
             (F.col("__rows") - F.col(f"{f.name}__nn")).cast("bigint").alias("nulls"),
         ]
-        if distinct:
-            fields.append(F.col(f"{f.name}__d").cast("bigint").alias("distinct_values"))
         if longest:
             fields.append(F.col(f"{f.name}__len").alias("longest_text"))
         entries.append(F.struct(*fields))
     out = wide.select(
         F.col("__rows").cast("bigint").alias("table_rows"), F.explode(F.array(*entries)).alias("e")
     ).select("e.*", "table_rows", F.lit(len(df.columns)).cast("int").alias("table_columns"))
+    if distinct:
+        counts = [df.where(~is_missing(c, is_floating(df, c))).select(c).distinct().agg(F.count(F.lit(1)).alias("distinct_values")).select(
+            F.lit(c).alias("column_name"), "distinct_values") for c in df.columns]
+        out = out.join(F.broadcast(reduce(DataFrame.unionByName, counts)), "column_name")
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
     return out
