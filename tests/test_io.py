@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from setlist.jobs import clean_awards, fetch_artist_profiles, merge_catalog
 from setlist.plans import etl
 from setlist.plans.etl import run_catalog_etl
+from setlist.plans.tracks import CLEAN_INPUTS
 from setlist.schemas import AWARDS, TRACKS
 from setlist.sources.catalog import column_sql_types, load_table_once, replace_table
 from setlist.sources.tables import read_table
@@ -129,6 +130,8 @@ def test_daily_job_continues_after_a_stop_and_leaves_one_output(spark, sf001, od
     assert sorted(run_catalog_etl(spark, sf001, out, f"{db}.merged_data").collect()) == rows
     assert sorted(spark.table(f"{db}.merged_data").collect()) == rows
     assert len(_complete_outputs(out, "merged")) == 1
+    [unique] = _complete_outputs(out, "tracks_unique_id")
+    assert spark.read.parquet(str(unique)).columns == CLEAN_INPUTS
     [exported] = _complete_outputs(out, "export_csv")
     assert sorted(read_csv(spark, str(exported), first.schema).collect()) == rows
 
@@ -170,3 +173,17 @@ def test_a_missing_column_is_an_error(spark, sf0001, tmp_path, table):
     whole.drop(whole.columns[-1]).write.parquet(str(tmp_path / f"{table}.parquet"))
     with pytest.raises(ValueError, match=whole.columns[-1]):
         read_table(spark, str(tmp_path), table)
+
+
+def test_table_load_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    db = _db(spark)
+    rows = spark.range(10).selectExpr("id", "string(id) AS name")
+    assert load_table_once(rows.mapInPandas(counted, rows.schema), f"{db}.loaded").count() == 10
+    assert seen.value == 10

@@ -64,3 +64,7 @@ def test_misspelt_titles_never_broadcast_segments(spark, tables):
     plan = _plan(jobs.misspelt_award_titles(spark, tables))
     keys = re.findall(r"(\w+Join) \[title_length", plan)
     assert keys == ["SortMergeJoin"], keys
+
+
+def test_quality_audit_counts_distinct_values_by_column(spark, tables):
+    assert "Expand" not in _plan(jobs.tracks_quality_audit(spark, tables))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from setlist import jobs
-from setlist.operators.groups import linked_items
+from setlist.operators.groups import linked_items, shared_groups
 from setlist.operators.moments import moments
 from setlist.plans import drivers
 from setlist.plans.misspellings import misspelt_award_titles
@@ -175,3 +175,8 @@ def test_fits_that_lack_something(spark, rows, case):
         assert all((f[2] is None) == (case == "exact") and (f[3] is None) == (case == "level") for f in fitted)
     else:
         assert fitted == [(None,) * 4] * 9
+
+
+def test_only_groups_with_several_members_are_linked(spark):
+    members = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2), ("a", 3)], "item string, team long")
+    assert sorted(map(tuple, shared_groups(members, ["team"]).collect())) == [("a", 1), ("b", 1)]
