@@ -2,8 +2,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from setlist.llm import collocations
 from setlist.llm.collocations import mine_collocations
+from setlist.llm.frequency_map import MAP_BITS
 from setlist.llm.phrase_trie import PhraseTrie
 
 
@@ -49,6 +52,31 @@ def test_collocations_match_plain_counting(spark, monkeypatch):
         assert sorted(got) == _expected(texts, 4, longest, 50, top)
 
 
+def test_phrases_of_many_tasks_are_passed_on_once(spark):
+    texts = spark.range(0, 64, 1, 16).selectExpr("if(id % 2 = 0, 'en', 'de') AS lang", "concat('of the city, of the town ', id) AS text")
+    got = collocations._count_by_part(texts, b"\xff" * (MAP_BITS // 8), 2).collect()
+    want = {(lang, phrase): n for lang in ("en", "de") for phrase, n in (("of the", 64), ("the city", 32), ("the town", 32))}
+    want |= {("de" if i % 2 else "en", f"town {i}"): 1 for i in range(64)}
+    assert len(got) == len(want) and {(r.lang, r.phrase): r.n for r in got} == want
+
+
+def test_parts_too_large_to_hold_keep_their_counts(monkeypatch):
+    monkeypatch.setattr(collocations, "MAX_HELD", 20)
+    monkeypatch.setattr(collocations, "BATCH", 5)
+    rng, want, got, batches = random.Random(3), Counter(), Counter(), []
+    for _ in range(30):
+        rows = [[(f"w{int(rng.paretovariate(1)) % 40} é{rng.randrange(3)}", rng.randint(1, 9)) for _ in range(rng.randint(1, 9))] for _ in range(4)]
+        for phrase, n in (pair for row in rows for pair in row):
+            want[phrase] += n
+        phrases, counts = zip(*(zip(*row) for row in rows))
+        batches.append(pa.RecordBatch.from_arrays(
+            [pa.array(["\n".join(own) for own in phrases]), pa.array(counts, pa.list_(pa.int32()))], ["phrases", "counts"]))
+    for batch in collocations._count_part((pa.scalar("en"), pa.scalar(0)), iter(batches)):
+        for row in batch.to_pylist():
+            got[row["phrase"]] += row["n"]
+    assert got == want
+
+
 def test_no_texts_give_no_collocations(no_docs):
     assert mine_collocations(no_docs).count() == 0
 
